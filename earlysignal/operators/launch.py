@@ -28,6 +28,7 @@ def family_days(reviews: DataFrame, rules: CurationRules = RULES_28D) -> DataFra
     votes = F.col("helpful_vote")
     r = reviews.select(
         F.col(key),
+        F.col("timestamp"),
         epoch_seconds("timestamp").alias("review_sec"),
         rating,
         votes,
@@ -37,6 +38,8 @@ def family_days(reviews: DataFrame, rules: CurationRules = RULES_28D) -> DataFra
         F.count(F.lit(1)).alias("n"),
         F.min("review_sec").alias("first_sec"),
         F.max("review_sec").alias("last_sec"),
+        F.min("timestamp").alias("first_ms"),
+        F.max("timestamp").alias("last_ms"),
         F.count(rating).alias("n_rated"),
         F.sum(rating).alias("rating_sum"),
         F.sum(rating * rating).alias("rating_sq_sum"),
@@ -89,6 +92,8 @@ def family_profile(reviews: DataFrame, rules: CurationRules = RULES_28D) -> Data
     aggs = [
         F.min("launch_sec").alias("launch_sec"),
         F.max("last_sec").alias("last_sec"),
+        F.min("first_ms").alias("launch_ms"),
+        F.max("last_ms").alias("last_ms"),
         F.sum("n").alias("total_reviews"),
         F.count_if(early).alias("e_days"),
         F.sum(F.when(early, d * F.col("n_rated")).otherwise(0)).alias("e_x"),

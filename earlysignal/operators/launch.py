@@ -85,7 +85,25 @@ def family_profile(reviews: DataFrame, rules: CurationRules = RULES_28D) -> Data
     ``e_x``, ``e_xy`` and ``e_xx`` are the least-squares sums with x = d and
     y = rating over rated early reviews.
     """
-    days = anchor_days(family_days(reviews, rules), rules)
+    return profile_from_days(family_days(reviews, rules), rules)
+
+
+SUM_COLUMNS = ("n", "n_rated", "rating_sum", "rating_sq_sum", "low_star", "star1", "star2", "star3", "star4",
+               "star5", "n_votes", "helpful_sum", "helpful_pos", "verified_true")
+
+
+def merge_days(days: DataFrame, rules: CurationRules = RULES_28D) -> DataFrame:
+    """Re-aggregates family-day rollups (for example an old state plus a new batch)."""
+    return days.groupBy(rules.key, "review_day").agg(
+        F.min("first_sec").alias("first_sec"), F.max("last_sec").alias("last_sec"),
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS],
+    )
+
+
+def profile_from_days(days: DataFrame, rules: CurationRules = RULES_28D) -> DataFrame:
+    """The family profile of a family-day rollup."""
+    days = anchor_days(days, rules)
     early = _in(rules.early_lo, rules.early_hi)
     future = _in(rules.future_lo, rules.future_hi)
     d = F.col("d")

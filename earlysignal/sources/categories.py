@@ -49,7 +49,7 @@ def pair_category_files(names: list[str]) -> dict[str, tuple[str, str]]:
 
 
 def _category_of(prefix: str = "") -> F.Column:
-    name = F.col("_metadata.file_name")
+    name = F.url_decode(F.col("_metadata.file_name"))
     stem = F.regexp_replace(name, r"\.jsonl(\.gz)?$", "")
     return F.regexp_replace(stem, f"^{prefix}", "") if prefix else stem
 

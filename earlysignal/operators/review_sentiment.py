@@ -98,3 +98,46 @@ def rule_baseline(features: DataFrame, cuts=(0.6,), eps: float = 1e-8) -> DataFr
         (F.col("tp") / (F.col("tp") + F.col("fn") + eps)).alias("recall"),
         (F.col("flagged") / F.col("families")).alias("fraction_flagged"),
     ).orderBy("cut")
+
+
+TRUNCATIONS = [
+    ("title_only", dict(body=False)),
+    ("title_300", dict(head=300)),
+    ("title_500", dict(head=500)),
+    ("title_800", dict(head=800)),
+    ("title_tail_500", dict(head=0, tail=500)),
+    ("title_250_tail_300", dict(head=250, tail=300)),
+    ("full_text", dict()),
+]
+
+
+def truncation_study(sample: DataFrame, lexicon_map: Column) -> DataFrame:
+    """Spearman agreement of compound scores between text truncations of the same reviews.
+
+    The sample (bounded by its size parameter) gets a row id and is
+    checkpointed so ids stay fixed; the truncations are scored in long form
+    with one scorer expression, pivoted back to one column per truncation,
+    checkpointed again, ranked with tie-averaged global ranks, and every pair
+    of truncations is correlated on those ranks.
+    """
+    from earlysignal.functions.text import build_text
+    from earlysignal.operators.stats import guarded_corr, with_average_ranks
+    from earlysignal.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(sample.sparkSession)
+    keyed = sample.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    variants = []
+    for name, opt in TRUNCATIONS:
+        body = None if opt.get("body") is False else F.col("text")
+        variants.append(F.struct(F.lit(name).alias("variant"), build_text(F.col("title"), body, opt.get("head"), opt.get("tail")).alias("txt")))
+    long = keyed.select("_rid", F.explode(F.array(*variants)).alias("v")).select("_rid", "v.variant", "v.txt")
+    scored = with_sentiment(long, F.col("txt"), lexicon_map, "compound")
+    names = [n for n, _ in TRUNCATIONS]
+    wide = scored.groupBy("_rid").pivot("variant", names).agg(F.first("compound")).checkpoint(eager=True)
+    for name in names:
+        wide = with_average_ranks(wide, name, f"_r_{name}")
+    rows = [
+        F.struct(F.lit(a).alias("variant_a"), F.lit(b).alias("variant_b"), guarded_corr(f"_r_{a}", f"_r_{b}").alias("spearman"))
+        for a in names for b in names
+    ]
+    return wide.agg(F.count(F.lit(1)).alias("_n"), F.array(*rows).alias("m")).select(F.inline("m"), F.col("_n").alias("reviews"))

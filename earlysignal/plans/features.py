@@ -134,3 +134,13 @@ def rule_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment rule at cuts 0.4 to 0.8 in one pass."""
     return RS.rule_baseline(_family_sentiment_and_labels(spark, data_dir), cuts=(0.4, 0.5, 0.6, 0.7, 0.8))
+
+
+def truncation_study(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """Rank agreement of sentiment between truncations of a 5,000-review early sample."""
+    from earlysignal.plans.reports import review_sample
+
+    use_utc(spark)
+    sample = review_sample(spark, data_dir, n, seed).select("title", "text")
+    lex = lexicon_literal(load_lexicon(spark, data_dir))
+    return RS.truncation_study(sample, lex)

@@ -222,12 +222,41 @@ def oof_text_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return _materialize(out.unionByName(test))
 
 
-def stacked_ranker(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Boosted trees on non-text, non-vote features plus the out-of-fold text probability."""
+def _stacked(spark: SparkSession, data_dir: str, seed: int = SEED):
     t = _split_matrix(spark, data_dir, seed)
     p = oof_text_scores(spark, data_dir, seed=seed).select(KEY, "p_text")
     x = t.join(p, KEY, "inner")
     cols = MO.tree_stack_columns([c for c in t.columns if c not in (KEY, LABEL, "split")]) + ["p_text"]
     fit_rows = x.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
     ranker = MO.fit_boosted(fit_rows, cols, "xgb", validation_col="_val", seed=seed, featureSubsetStrategy="0.9")
-    return ranker.score(x.filter("split = 'test'"))
+    return ranker, x.filter("split = 'test'"), cols
+
+
+def stacked_ranker(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Boosted trees on non-text, non-vote features plus the out-of-fold text probability."""
+    ranker, test, _ = _stacked(spark, data_dir, seed)
+    return ranker.score(test)
+
+
+def shap_attributions(spark: SparkSession, data_dir: str, max_rows: int = 1500, seed: int = SEED) -> DataFrame:
+    """Per-row, per-feature TreeSHAP attributions of the stacked booster's margin for up to 1,500 test families."""
+    from earlysignal.operators.explain import attributions
+
+    ranker, test, cols = _stacked(spark, data_dir, seed)
+    rows = test.withColumn("_h", F.xxhash64(F.lit(seed), F.col(KEY))).orderBy("_h", KEY).limit(max_rows).drop("_h")
+    feats = ranker.preprocessor.transform(rows)
+    return _materialize(attributions(feats, ranker.model, cols, KEY))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute attribution per feature of the stacked booster, most important first."""
+    from earlysignal.operators.explain import feature_importance as importance
+
+    return importance(shap_attributions(spark, data_dir))
+
+
+def shap_dependence(spark: SparkSession, data_dir: str, bins: int | None = None) -> DataFrame:
+    """Feature value and attribution pairs of the stacked booster (binned means with ``bins``)."""
+    from earlysignal.operators.explain import dependence
+
+    return dependence(shap_attributions(spark, data_dir), bins)

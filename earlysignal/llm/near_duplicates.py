@@ -4,16 +4,17 @@
    the minima of 128 hash functions, keeps their low four bits as a packed
    sketch and joins four full minima at a time into 32 band keys.
 2. Documents with equal sets form one class; only its smallest id goes on.
-3. Within a band bucket every member meets the bucket's smallest id, never every
-   other member. Bit counts of the sketches, corrected for chance agreement of
+3. Within a band bucket every member meets one central member, never every
+   other one. Bit counts of the sketches, corrected for chance agreement of
    four-bit values, drop unlike pairs; full shingle sets decide the rest.
-4. Members that this leaves outside the component of their bucket's smallest id
+4. Members that this leaves outside the component of their bucket's centre
    then meet all members of other components, so no link between components is
    missed, while a bucket of thousands of near copies costs one pair a copy.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +27,14 @@ from earlysignal.llm.textbytes import LOWER, first_of_each, mix, shingle_hashes,
 
 BANDS, ROWS, BITS = 32, 4, 4
 HASHES = BANDS * ROWS
+#: Hash functions of the longer sketch that texts get which share a bucket but no component.
+FINE_HASHES = 1024
 #: Standard deviations of the sketch estimate that a pair may lie below the threshold and still be compared in full.
-MARGIN = 5.0
+MARGIN = 4.5
 
-_SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-_FACTORS = (_SEEDS[:HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = (_SEEDS[HASHES:] >> np.uint64(32)).astype(np.uint32)
+_SEEDS = mix(np.arange(1, 2 * (HASHES + FINE_HASHES) + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+_FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_SHIFTS = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,19 +49,24 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return hashes[new], doc[new]
 
 
-def _sketches(sets: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and packed low bits of the minima, a row for each document."""
+def _minima(sets: np.ndarray, firsts: np.ndarray, hashes: range) -> np.ndarray:
+    """The least value of each hash function over each document's shingles."""
     low = (sets >> np.uint64(32)).astype(np.uint32)
-    minima = np.empty((len(firsts), HASHES), np.uint32)
-    for k in range(HASHES):
-        minima[:, k] = np.minimum.reduceat(low * _FACTORS[k] + _SHIFTS[k], firsts)
-    keys = np.zeros((len(firsts), BANDS), np.uint64)
+    return np.stack([np.minimum.reduceat(low * _FACTORS[k] + _SHIFTS[k], firsts) for k in hashes], axis=1)
+
+
+def _band_keys(minima: np.ndarray) -> np.ndarray:
+    keys = np.zeros((len(minima), BANDS), np.uint64)
     for r in range(ROWS):
         keys = mix(keys + minima[:, r::ROWS] + np.uint64(r + 1))
-    keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
+    return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def _packed(minima: np.ndarray) -> np.ndarray:
+    """The low bits of the minima, 16 in each 64-bit word."""
     places = np.arange(64 // BITS, dtype=np.uint64) * np.uint64(BITS)
-    bits = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(firsts), -1, 64 // BITS)
-    return keys.view(np.int64), np.bitwise_or.reduce(bits << places, axis=2).view(np.int64)
+    bits = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, 64 // BITS)
+    return np.bitwise_or.reduce(bits << places, axis=2).view(np.int64)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -83,7 +91,8 @@ def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
                     sizes[own] = np.diff(np.append(firsts, len(doc)))
                     for k in range(2):
                         digests[own, k] = np.add.reduceat(mix(sets ^ _SEEDS[k]), firsts).view(np.int64)
-                    keys[own], sketch[own] = _sketches(sets, firsts)
+                    minima = _minima(sets, firsts, range(HASHES))
+                    keys[own], sketch[own] = _band_keys(minima), _packed(minima)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(lo, hi - lo), pa.array(sizes), pa.array(digests[:, 0]), pa.array(digests[:, 1]), _lists(keys), _lists(sketch)],
                     ["id", "n_shingles", "digest_a", "digest_b", "bands", "sketch"],
@@ -94,29 +103,57 @@ def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
     )
 
 
+def _fine_sketches(texts: DataFrame, width: int) -> DataFrame:
+    """The longer sketch of every text that has words: ``(id, fine)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in slices(batch.column("text")):
+                sets, doc = shingle_sets(data, offsets, width)
+                if len(doc):
+                    firsts = first_of_each(doc)
+                    fine = _packed(_minima(sets, firsts, range(HASHES, HASHES + FINE_HASHES)))
+                    yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(lo + doc[firsts])), _lists(fine)], ["id", "fine"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, fine array<long>")
+
+
+def _unlike(x: Column, y: Column) -> Column:
+    """How many of the 16 values in two words differ."""
+    d = x.bitwiseXOR(y)
+    for step in (1, 2):
+        d = d.bitwiseOR(F.shiftrightunsigned(d, step))
+    return F.bit_count(d.bitwiseAND(F.lit(sum(1 << k for k in range(0, 64, BITS)))))
+
+
+def _corrected(unlike: Column, hashes: int) -> Column:
+    """Jaccard similarity from the number of unlike values, less the agreement that chance gives."""
+    chance = 1 / (1 << BITS)
+    return (1 - unlike / F.lit(float(hashes)) - chance) / (1 - chance)
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity from two packed sketches, less the agreement that chance gives."""
-    ones = F.lit(sum(1 << k for k in range(0, 64, BITS)))
+    """Jaccard similarity of two documents from their sketches."""
+    return _corrected(sum(_unlike(a[k], b[k]) for k in range(HASHES * BITS // 64)), HASHES)
+
 
-    def unlike(x: Column, y: Column) -> Column:
-        d = x.bitwiseXOR(y)
-        for step in (1, 2):
-            d = d.bitwiseOR(F.shiftrightunsigned(d, step))
-        return F.bit_count(d.bitwiseAND(ones))
+def fine_similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two documents from their longer sketches."""
+    return _corrected(F.aggregate(F.zip_with(a, b, _unlike), F.lit(0), lambda total, n: total + n), FINE_HASHES)
 
-    chance = 1.0 / (1 << BITS)
-    agree = 1.0 - sum(unlike(a[k], b[k]) for k in range(HASHES * BITS // 64)) / F.lit(float(HASHES))
-    return (agree - chance) / (1.0 - chance)
+
+def _least_estimate(percent: int, hashes: int) -> float:
+    """Estimates below this practically never belong to pairs that reach the similarity."""
+    least = percent / 100
+    return least - MARGIN * (least * (1 - least) / hashes) ** 0.5 / (1 - 1 / (1 << BITS))
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets reach the similarity."""
-    least = percent / 100.0
-    slack = MARGIN * (least * (1 - least) / HASHES) ** 0.5 / (1 - 1.0 / (1 << BITS))
     near = (
         pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
         .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .filter(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= least - slack)
+        .filter(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= _least_estimate(percent, HASHES))
         .select("a", "b")
     )
 
@@ -161,6 +198,17 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _likely_members(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id is not wanted, so that their texts are not shuffled.
+
+    Ids mark bits of a table of 2**17 words, a size that doesn't depend on the data.
+    """
+    bit = F.pmod(F.xxhash64("id", F.lit("bit")), F.lit(1 << 23))
+    word, mask = F.shiftright(bit, 6).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))
+    marks = wanted.select(word, mask.alias("mask")).groupBy("_word").agg(F.bit_or("mask").alias("_marks"))
+    return docs.select("id", "text", word, mask.alias("_mask")).join(F.broadcast(marks), "_word").filter(F.col("_marks").bitwiseAND(F.col("_mask")) != 0).select("id", "text")
+
+
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """Groups documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -178,26 +226,43 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     firsts = stored(signed.join(classes, [*digest]).select("id", "n_shingles", "first", F.when(F.col("id") == F.col("first"), F.struct("bands", "sketch")).alias("own")), "classes")
     sketches = firsts.filter("own is not null").select("id", "own.sketch")
     rows = firsts.filter("own is not null").select(F.explode("own.bands").alias("bucket"), "id")
-    buckets = rows.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
-    members = stored(rows.join(buckets, "bucket").select("bucket", "pivot", "id", "members"), "buckets")
-    stars = stored(members.filter("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(), "stars")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    members = stored(rows.join(sizes, "bucket"), "buckets")
+    # Edited copies resemble their source more than each other, and the source has most bucket neighbours.
+    central = members.join(members.groupBy("id").agg(F.sum("members").alias("neighbours")), "id")
+    pivots = central.groupBy("bucket").agg(F.max(F.struct("neighbours", (-F.col("id")).alias("id"))).alias("most")).select("bucket", (-F.col("most.id")).alias("pivot"))
+    members = stored(members.join(pivots, "bucket"), "buckets")
+    stars = stored(members.filter("id != pivot").select(F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct(), "stars")
     needed = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.join(needed, "id", "left_semi"), "texts")
+    texts = stored(_likely_members(docs, needed).join(needed, "id", "left_semi"), "texts")
     links = stored(_similar(stars, sketches, texts, width, percent), "links")
     found = components(links)
 
-    # What the stars leave apart: members of larger buckets outside the component of the bucket's smallest id.
+    # What the stars leave apart: members of larger buckets outside the component of the bucket's centre. Linked
+    # sets differ in size by less than a class on a logarithmic scale, so each meets three classes of its bucket.
     labelled = (
         members.filter("members > 2")
         .join(found.select("id", F.col("component").alias("own")), "id", "left")
         .join(found.select(F.col("id").alias("pivot"), F.col("component").alias("main")), "pivot", "left")
-        .select("bucket", "id", "pivot", F.coalesce("own", "id").alias("own"), F.coalesce("main", "pivot").alias("main"))
+        .join(firsts.filter("own is not null").select("id", "n_shingles", "own.sketch"), "id")
+        .withColumn("class", F.floor(F.log("n_shingles") / math.log(100 / percent)))
+        .withColumns({"own": F.coalesce("own", "id"), "main": F.coalesce("main", "pivot")})
     )
-    apart = labelled.filter("own != main").select("bucket", F.col("id").alias("x"), F.col("own").alias("own_x"))
+    labelled = labelled.join(labelled.filter("own != main").select("bucket").distinct(), "bucket", "left_semi")
+    fine = _fine_sketches(texts.join(labelled.select("id").distinct(), "id", "left_semi"), width)
+    labelled = stored(labelled.join(stored(fine, "fine"), "id"), "apart")
+    apart = labelled.filter("own != main").withColumn("class", F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1))).alias("x")
+    other = labelled.filter("id != pivot").alias("y")
     crossing = (
-        apart.join(labelled.filter("id != pivot").select("bucket", F.col("id").alias("y"), F.col("own").alias("own_y")), "bucket")
-        .filter("own_x != own_y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        apart.join(
+            other,
+            (F.col("x.bucket") == F.col("y.bucket"))
+            & (F.col("x.class") == F.col("y.class"))
+            & (F.col("x.own") != F.col("y.own"))
+            & (estimated_similarity(F.col("x.sketch"), F.col("y.sketch")) >= _least_estimate(percent, HASHES))
+            & (fine_similarity(F.col("x.fine"), F.col("y.fine")) >= _least_estimate(percent, FINE_HASHES)),
+        )
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
     more = stored(_similar(crossing, sketches, texts, width, percent), "links")

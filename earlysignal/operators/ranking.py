@@ -1,10 +1,10 @@
 """Global order statistics without a single-task window.
 
 A window ordered over a whole table runs in one task. ``cumulative_by_value``
-instead groups rows to their distinct values, range-partitions the distinct
-values, sums each range, and adds broadcast offsets of the preceding ranges.
-Only one row per partition (a proven, small bound) is broadcast, and each
-task sorts one balanced value range.
+instead groups rows to their distinct values and deals these to ranges whose
+bounds are quantiles, computed once; so a value belongs to the same range wherever
+it is computed. Each range is summed and gets the offset of the ranges before it.
+Only one row per range is broadcast, and each task sorts one value range.
 """
 
 from __future__ import annotations
@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_range_pid"
-
-
-def _parts(df: DataFrame, parts: int | None) -> int:
-    return parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
+_RANGE = "_value_range"
 
 
 def cumulative_by_value(
@@ -26,26 +22,29 @@ def cumulative_by_value(
     descending: bool = False,
     parts: int | None = None,
 ) -> DataFrame:
-    """Distinct values of ``value`` with group sums and the sums over all earlier values.
+    """Distinct values of the numeric column ``value`` with group sums and the sums over all earlier values.
 
     For each name in ``sums`` the output has ``name`` (sum over rows with this
     value) and ``name_before`` (sum over rows whose value comes strictly
     earlier in the chosen order). Null values are dropped.
     """
     names = list(sums)
+    parts = parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
     grouped = df.filter(F.col(value).isNotNull()).groupBy(value).agg(
         *[F.sum(c).alias(n) for n, c in sums.items()]
     )
+    bounds = sorted(set(grouped.approxQuantile(value, [k / parts for k in range(1, parts)], 0.1 / parts))) if parts > 1 else []
+    number = sum((F.when(F.col(value) > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+    ranged = grouped.withColumn(_RANGE, -number if descending else number)
+    totals = ranged.groupBy(_RANGE).agg(*[F.sum(n).alias(n) for n in names])
+    prior = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_RANGE, *[F.coalesce(F.sum(n).over(prior), F.lit(0)).alias(f"{n}_offset") for n in names])
     order = F.col(value).desc() if descending else F.col(value).asc()
-    ranged = grouped.repartitionByRange(_parts(df, parts), order).withColumn(_PID, F.spark_partition_id())
-    totals = ranged.groupBy(_PID).agg(*[F.sum(n).alias(n) for n in names])
-    prior = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, *[F.coalesce(F.sum(n).over(prior), F.lit(0)).alias(f"{n}_offset") for n in names])
-    local = Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(_RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.select(
-        value, _PID, *names, *[F.coalesce(F.sum(n).over(local), F.lit(0)).alias(f"{n}_local") for n in names]
+        value, _RANGE, *names, *[F.coalesce(F.sum(n).over(local), F.lit(0)).alias(f"{n}_local") for n in names]
     )
-    joined = within.join(F.broadcast(offsets), _PID)
+    joined = within.join(F.broadcast(offsets), _RANGE)
     return joined.select(
         value, *names, *[(F.col(f"{n}_local") + F.col(f"{n}_offset")).alias(f"{n}_before") for n in names]
     )

@@ -89,13 +89,12 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def _erfc(x: Column) -> Column:
-    """Complementary error function (Numerical Recipes erfcc, |error| < 1.2e-7)."""
-    z = F.abs(x)
-    t = 1.0 / (1.0 + 0.5 * z)
-    poly = (-z * z - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (
-        -0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277)))))))))
-    ans = t * F.exp(poly)
-    return F.when(x >= 0, ans).otherwise(2.0 - ans)
+    """Complementary error function of x >= 0, by formula 7.1.26 of Abramowitz and Stegun (error below 1.5e-7)."""
+    t = 1.0 / (1.0 + 0.3275911 * x)
+    tail = F.lit(0.0)
+    for a in (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592):
+        tail = (tail + a) * t
+    return tail * F.exp(-x * x)
 
 
 def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:

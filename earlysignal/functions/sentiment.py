@@ -18,6 +18,8 @@ tokens (any size); see ``score_column`` and ``score_by_join``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,20 +77,26 @@ PUNCTUATION_CLASS = r"[!\"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"
 DEFAULT_MAX_LITERAL_LEXICON = 50_000
 
 
-def _str_map(d: dict[str, float]) -> Column:
-    keys = F.array(*[F.lit(k) for k in d])
-    vals = F.array(*[F.lit(float(v)) for v in d.values()])
-    return F.map_from_arrays(keys, vals)
+#: Gives the number that belongs to a token, or null.
+Lookup = Callable[[Column], Column]
+
+
+def _lookup(d: dict[str, float]) -> Lookup:
+    """Most tokens have no number: a hash set rules them out, and only the others search the map."""
+    if not d:
+        return lambda token: F.lit(None).cast("double")
+    numbers = F.map_from_arrays(F.array(*[F.lit(k) for k in d]), F.array(*[F.lit(float(v)) for v in d.values()]))
+    return lambda token: F.when(token.isin(*d), F.try_element_at(numbers, token))
 
 
-def booster_map() -> Column:
+def boosters() -> Lookup:
     scal = {w: B_INCR for w in BOOSTERS}
     scal.update({w: B_DECR for w in DAMPENERS})
-    return _str_map(scal)
+    return _lookup(scal)
 
 
-def lexicon_literal(lexicon: DataFrame, max_entries: int = DEFAULT_MAX_LITERAL_LEXICON) -> Column:
-    """The lexicon as a literal map column, after checking its size.
+def lexicon_literal(lexicon: DataFrame, max_entries: int = DEFAULT_MAX_LITERAL_LEXICON) -> Lookup:
+    """The lexicon as part of the query, after checking its size.
 
     A sentiment lexicon is a fixed dimension table (thousands of words); its
     size does not grow with the review log. The count is checked before the
@@ -98,7 +106,7 @@ def lexicon_literal(lexicon: DataFrame, max_entries: int = DEFAULT_MAX_LITERAL_L
     if n > max_entries:
         raise ValueError(f"lexicon has {n} entries, above the literal-map limit {max_entries}; use score_by_join")
     rows = lexicon.select(F.lower("token").alias("token"), "valence").collect()
-    return _str_map({r["token"]: r["valence"] for r in rows if r["token"] is not None})
+    return _lookup({r["token"]: r["valence"] for r in rows if r["token"] is not None})
 
 
 def scoring_tokens(text: Column) -> Column:
@@ -119,7 +127,7 @@ def _is_upper(t: Column) -> Column:
 
 def token_table(tok: Column, valences: Column) -> Column:
     """Array of per-token structs: token, lower case, valence (null if absent), caps, booster scalar."""
-    boost = booster_map()
+    boost = boosters()
     return F.zip_with(
         tok,
         valences,
@@ -128,7 +136,7 @@ def token_table(tok: Column, valences: Column) -> Column:
             F.lower(t).alias("l"),
             v.alias("v"),
             _is_upper(t).alias("up"),
-            F.coalesce(F.try_element_at(boost, F.lower(t)), F.lit(0.0)).alias("b"),
+            F.coalesce(boost(F.lower(t)), F.lit(0.0)).alias("b"),
         ),
     )
 
@@ -249,19 +257,12 @@ def compound_from_tokens(w: Column, text: Column, cap_diff: Column, but_pos: Col
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions input that has fewer partitions than task slots.
-
-    Text scoring is CPU-bound per row; a small input file can arrive as one
-    or two scan partitions. Large inputs already have enough partitions and
-    are left alone, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    """Deals rows evenly to all task slots, as scoring a text costs far more than moving it."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def with_sentiment(df: DataFrame, text: Column, lexicon_map: Column, out_col: str = "compound") -> DataFrame:
+def with_sentiment(df: DataFrame, text: Column, valence: Lookup, out_col: str = "compound") -> DataFrame:
     """Adds the compound score of ``text`` using a literal lexicon map; blank text scores 0.
 
     The text and the token table are materialized as columns first, so the
@@ -269,7 +270,7 @@ def with_sentiment(df: DataFrame, text: Column, lexicon_map: Column, out_col: st
     """
     df = df.withColumn("_stxt", F.coalesce(text, F.lit("")))
     df = df.withColumn("_stok", scoring_tokens(F.col("_stxt")))
-    vals = F.transform(F.col("_stok"), lambda t: F.try_element_at(lexicon_map, F.lower(t)))
+    vals = F.transform(F.col("_stok"), lambda t: valence(F.lower(t)))
     df = row_context(df.withColumn("_sw", token_table(F.col("_stok"), vals)), "_sw")
     blank = F.char_length(F.trim(F.col("_stxt"))) == 0
     rules = compound_from_tokens(F.col("_sw"), F.col("_stxt"), F.col("_scap"), F.col("_sbut"))

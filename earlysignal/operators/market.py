@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earlysignal.config import POLARITY_CUT_90D, RULES_90D, MarketRules
 from earlysignal.functions.bins import bucket_table
-from earlysignal.functions.sentiment import spread, with_sentiment
+from earlysignal.functions.sentiment import Lookup, spread, with_sentiment
 from earlysignal.functions.text import NON_WS_CLASS, char_count, join_text, word_count
 from earlysignal.functions.time import elapsed_days, epoch_day, utc_year_of_day
 from earlysignal.operators.profile import one_meta_row, store_top_grouping, variant_launch
@@ -182,9 +182,9 @@ def lifetime_features(stats: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_features(win: DataFrame, lexicon_map: Column, cut: float = POLARITY_CUT_90D) -> DataFrame:
+def sentiment_features(win: DataFrame, valence: Lookup, cut: float = POLARITY_CUT_90D) -> DataFrame:
     """Per variant: mean, spread, extremes and percent strictly positive or negative compound sentiment."""
-    scored = with_sentiment(spread(win.select("asin", "title", "text")), join_text("title", "text"), lexicon_map, "compound")
+    scored = with_sentiment(spread(win.select("asin", "title", "text")), join_text("title", "text"), valence, "compound")
     c = F.col("compound")
     agg = scored.groupBy("asin").agg(
         F.avg(c).alias("avg_sentiment"), F.stddev_samp(c).alias("std_sentiment"),

@@ -88,10 +88,10 @@ def sentiment_block(scored: DataFrame, key: str = "parent_asin") -> DataFrame:
     return sentiment_features(scored, key).join(trend, key)
 
 
-def model_table(gated: DataFrame, reviews: DataFrame, lexicon_map: Column, rules: CurationRules = RULES_28D) -> DataFrame:
+def model_table(gated: DataFrame, reviews: DataFrame, valence: Lookup, rules: CurationRules = RULES_28D) -> DataFrame:
     """One row per kept family with the 48 model-table columns."""
     kept = gated.filter("keep_product").select(rules.key, "launch_sec")
-    scored = score_reviews(early_reviews(reviews, kept, rules), lexicon_map)
+    scored = score_reviews(early_reviews(reviews, kept, rules), valence)
     sent = sentiment_block(scored, rules.key)
     joined = numeric_block(gated, rules).join(sent, rules.key, "left")
     fill = {"vader_trend_enough_reviews": 0, "vader_slope_28d": 0.0}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlysignal.config import POLARITY_CUT_28D, RULES_28D, CurationRules
-from earlysignal.functions.sentiment import polarity_flags, spread, with_sentiment
+from earlysignal.functions.sentiment import Lookup, polarity_flags, spread, with_sentiment
 from earlysignal.functions.text import review_tail
 from earlysignal.functions.time import epoch_seconds, seconds_to_day
 
@@ -19,10 +19,10 @@ def early_reviews(reviews: DataFrame, kept: DataFrame, rules: CurationRules = RU
     return reviews.join(kept, rules.key, "inner").withColumn("d", d).filter(F.col("d").between(lo, hi))
 
 
-def score_reviews(df: DataFrame, lexicon_map: Column, tail_chars: int = 500, cut: float = POLARITY_CUT_28D) -> DataFrame:
+def score_reviews(df: DataFrame, valence: Lookup, tail_chars: int = 500, cut: float = POLARITY_CUT_28D) -> DataFrame:
     """Adds ``review_tail``, its ``compound`` score and inclusive polarity flags."""
     df = spread(df).withColumn("review_tail", review_tail("title", "text", tail_chars))
-    df = with_sentiment(df, F.col("review_tail"), lexicon_map, "compound")
+    df = with_sentiment(df, F.col("review_tail"), valence, "compound")
     pos, neg, neu = polarity_flags(F.col("compound"), cut, inclusive=True)
     return df.withColumn("sent_pos", pos).withColumn("sent_neg", neg).withColumn("sent_neu", neu)
 
@@ -111,10 +111,10 @@ TRUNCATIONS = [
 ]
 
 
-def truncation_study(sample: DataFrame, lexicon_map: Column) -> DataFrame:
+def truncation_study(sample: DataFrame, valence: Lookup) -> DataFrame:
     """Spearman agreement of compound scores between text truncations of the same reviews.
 
-    The sample (bounded by its size parameter) gets a row id and is
+    Each review gets a row id and is
     checkpointed so ids stay fixed; the truncations are scored in long form
     with one scorer expression, pivoted back to one column per truncation,
     checkpointed again, ranked with tie-averaged global ranks, and every pair
@@ -131,7 +131,7 @@ def truncation_study(sample: DataFrame, lexicon_map: Column) -> DataFrame:
         body = None if opt.get("body") is False else F.col("text")
         variants.append(F.struct(F.lit(name).alias("variant"), build_text(F.col("title"), body, opt.get("head"), opt.get("tail")).alias("txt")))
     long = keyed.select("_rid", F.explode(F.array(*variants)).alias("v")).select("_rid", "v.variant", "v.txt")
-    scored = with_sentiment(long, F.col("txt"), lexicon_map, "compound")
+    scored = with_sentiment(long, F.col("txt"), valence, "compound")
     names = [n for n, _ in TRUNCATIONS]
     wide = scored.groupBy("_rid").pivot("variant", names).agg(F.first("compound")).checkpoint(eager=True)
     for name in names:

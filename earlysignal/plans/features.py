@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlysignal.config import RULES_28D
-from earlysignal.functions.sentiment import lexicon_literal
+from earlysignal.functions.sentiment import lexicon_literal, spread
 from earlysignal.functions.text import review_tail
 from earlysignal.operators import features as FE
 from earlysignal.operators import model_table as MT
@@ -136,11 +136,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.rule_baseline(_family_sentiment_and_labels(spark, data_dir), cuts=(0.4, 0.5, 0.6, 0.7, 0.8))
 
 
-def truncation_study(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    """Rank agreement of sentiment between truncations of a 5,000-review early sample."""
-    from earlysignal.plans.reports import review_sample
-
+def truncation_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank agreement of sentiment between truncations of all early reviews of kept families."""
     use_utc(spark)
-    sample = review_sample(spark, data_dir, n, seed).select("title", "text")
-    lex = lexicon_literal(load_lexicon(spark, data_dir))
-    return RS.truncation_study(sample, lex)
+    reviews = load_reviews(spark, data_dir)
+    kept = gated_profile(reviews).filter("keep_product").select(KEY, "launch_sec")
+    early = spread(RS.early_reviews(reviews, kept).select("title", "text"))
+    return RS.truncation_study(early, lexicon_literal(load_lexicon(spark, data_dir)))

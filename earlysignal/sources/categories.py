@@ -7,6 +7,8 @@ name, so one scan per side loads every category in parallel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,19 +51,24 @@ def pair_category_files(names: list[str]) -> dict[str, tuple[str, str]]:
 
 
 def _category_of(prefix: str = "") -> F.Column:
-    name = F.url_decode(F.col("_metadata.file_name"))
+    name = F.col("_metadata.file_name")
     stem = F.regexp_replace(name, r"\.jsonl(\.gz)?$", "")
     return F.regexp_replace(stem, f"^{prefix}", "") if prefix else stem
 
 
+def _literal(name: str) -> str:
+    """A file name in which no character acts as a wildcard."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", name)
+
+
 def read_categories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Reviews and catalogue rows of every paired category, tagged with ``category``."""
     base = folder.rstrip("/")
     pairs = pair_category_files(list_files(spark, folder))
     if not pairs:
         raise FileNotFoundError(f"no paired category files in {folder}")
-    rev_paths = [f"{base}/{r}" for r, _ in pairs.values()]
-    meta_paths = [f"{base}/{m}" for _, m in pairs.values()]
+    rev_paths = [f"{base}/{_literal(r)}" for r, _ in pairs.values()]
+    meta_paths = [f"{base}/{_literal(m)}" for _, m in pairs.values()]
     reviews = read_reviews(spark, rev_paths).withColumn("category", _category_of())
     meta = read_metadata(spark, meta_paths).withColumn("category", _category_of("meta_"))
     return reviews, meta

@@ -25,6 +25,7 @@ from earlysignal.operators import features as FE
 from earlysignal.operators.curation import index_columns
 from earlysignal.operators.launch import family_days, merge_days, profile_from_days, with_gates
 from earlysignal.sources.schemas import REVIEW_SCHEMA
+from earlysignal.streaming.ingest import ANY_FILE_AGE
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -91,7 +92,7 @@ def run_review_stream(
     ``on_batch(batch, batch_id, gated_profile)`` runs after the state update,
     for example to re-score changed families.
     """
-    reader = spark.readStream.schema(REVIEW_SCHEMA)
+    reader = spark.readStream.schema(REVIEW_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.format(file_format).load(source_dir)

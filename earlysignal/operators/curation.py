@@ -79,7 +79,7 @@ def reviews_filtered(reviews: DataFrame, kept: DataFrame, rules: CurationRules =
 def meta_clean_filtered(meta: DataFrame, kept: DataFrame, rules: CurationRules = RULES_28D) -> DataFrame:
     """Catalogue rows of kept families without media, bundle and category-path columns."""
     keys = kept.select(rules.key)
-    return meta.join(keys, rules.key, "left_semi").drop(*META_DROPPED)
+    return meta.join(keys, rules.key, "left_semi").select([c for c in meta.columns if c not in META_DROPPED])
 
 
 def curation_report(

@@ -182,10 +182,12 @@ def title_rating_audit(reviews: DataFrame) -> DataFrame:
     return a.select(F.inline(F.array(*rows)))
 
 
-# Whole-title and anywhere patterns for "one star"; (?iU) makes matching
-# case-insensitive with Unicode word and space classes.
-ONE_STAR_WHOLE = r"(?iU)^\W*\bone[\s-]*star\b\W*$"
-ONE_STAR_ANYWHERE = r"(?iU)\bone[\s-]*star\b"
+# "One star" as words of their own, alone in a title or anywhere. Word characters are
+# Unicode letters, digits and the underscore; Java's own class has emoji parts as well.
+_WORD = r"\p{L}\p{N}_"
+_ONE_STAR = r"one[\s-]*star"
+ONE_STAR_WHOLE = rf"(?iU)^[^{_WORD}]*{_ONE_STAR}[^{_WORD}]*$"
+ONE_STAR_ANYWHERE = rf"(?iU)(?<![{_WORD}]){_ONE_STAR}(?![{_WORD}])"
 
 
 def title_pattern_audit(reviews: DataFrame) -> DataFrame:
@@ -377,7 +379,7 @@ def key_overlap(reviews: DataFrame, meta: DataFrame, key: str = "parent_asin") -
 
 def reviewed_metadata(meta: DataFrame, reviews: DataFrame, key: str = "parent_asin") -> DataFrame:
     """Catalogue rows of families with at least one review."""
-    return meta.join(reviews.select(key), key, "left_semi")
+    return meta.join(reviews.select(key).distinct(), key, "left_semi").select(meta.columns)
 
 
 def store_top_grouping(meta: DataFrame, n: int = 25) -> DataFrame:

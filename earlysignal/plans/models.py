@@ -135,11 +135,14 @@ def logistic_ranker(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return ranker.score(t.filter("split = 'test'"))
 
 
-def _boosted(spark: SparkSession, data_dir: str, preset: str, seed: int = SEED) -> DataFrame:
+def _boosted(spark: SparkSession, data_dir: str, preset: str, seed: int = SEED, stops_early: bool = True) -> DataFrame:
     t = _split_matrix(spark, data_dir, seed)
     cols = MO.feature_sets([c for c in t.columns if c not in (KEY, LABEL, "split")])["D_multimodal"]
     fit_rows = t.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
-    ranker = MO.fit_boosted(fit_rows, cols, preset, validation_col="_val", seed=seed)
+    if stops_early:
+        ranker = MO.fit_boosted(fit_rows, cols, preset, validation_col="_val", seed=seed)
+    else:
+        ranker = MO.fit_boosted(t.filter("split = 'train'"), cols, preset, seed=seed)
     return ranker.score(t.filter("split = 'test'"))
 
 
@@ -149,8 +152,8 @@ def boosted_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xgb_style_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second boosted-tree preset (rate 0.05, depth 5, feature sample 0.8) scoring held-out families."""
-    return _boosted(spark, data_dir, "xgb")
+    """Second boosted-tree preset (1,000 trees, rate 0.05, depth 5, feature sample 0.8) scoring held-out families."""
+    return _boosted(spark, data_dir, "xgb", stops_early=False)
 
 
 def _metric_row(scored: DataFrame, **labels) -> DataFrame:

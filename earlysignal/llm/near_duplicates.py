@@ -234,7 +234,8 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     members = stored(members.join(pivots, "bucket"), "buckets")
     stars = stored(members.filter("id != pivot").select(F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct(), "stars")
     needed = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(_likely_members(docs, needed).join(needed, "id", "left_semi"), "texts")
+    # An inner join, as Spark would move a semi join below the reduction.
+    texts = stored(_likely_members(docs, needed).join(needed, "id"), "texts")
     links = stored(_similar(stars, sketches, texts, width, percent), "links")
     found = components(links)
 
@@ -244,7 +245,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
         members.filter("members > 2")
         .join(found.select("id", F.col("component").alias("own")), "id", "left")
         .join(found.select(F.col("id").alias("pivot"), F.col("component").alias("main")), "pivot", "left")
-        .join(firsts.filter("own is not null").select("id", "n_shingles", "own.sketch"), "id")
+        .join(firsts.filter("own is not null").select("id", "n_shingles", "own.sketch", "own.bands"), "id")
         .withColumn("class", F.floor(F.log("n_shingles") / math.log(100 / percent)))
         .withColumns({"own": F.coalesce("own", "id"), "main": F.coalesce("main", "pivot")})
     )
@@ -260,7 +261,9 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
             & (F.col("x.class") == F.col("y.class"))
             & (F.col("x.own") != F.col("y.own"))
             & (estimated_similarity(F.col("x.sketch"), F.col("y.sketch")) >= _least_estimate(percent, HASHES))
-            & (fine_similarity(F.col("x.fine"), F.col("y.fine")) >= _least_estimate(percent, FINE_HASHES)),
+            & (fine_similarity(F.col("x.fine"), F.col("y.fine")) >= _least_estimate(percent, FINE_HASHES))
+            # A pair that shares several buckets comes out of one.
+            & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")),
         )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()

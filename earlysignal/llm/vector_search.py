@@ -1,8 +1,9 @@
 """Exact top-k search by inner product over integer vectors.
 
 Vectors are split into bands by falling length, and queries into groups; each
-pair of a band and a group is one unit of work. The longest band gives every
-query a first threshold. A further band is searched for a query only if the
+pair of a band and a group is one unit of work. A band that equal lengths make too
+large, as copies of one vector do, is dealt out into several. The longest band gives
+every query a first threshold. A further band is searched for a query only if the
 product of its longest vector's and the query's lengths can reach that threshold.
 Inside a unit, vectors pass in blocks by falling length. An orthogonal rotation
 from a singular value decomposition puts most of a product into the first
@@ -101,7 +102,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, key: str = "vec_id", embed
     bands = max(math.ceil(total / BAND_ROWS), min(vectors.sparkSession.sparkContext.defaultParallelism, total // (2 * BLOCK_ROWS)), 1)
     groups = max(1, math.ceil(asking / GROUP_ROWS))
     cuts = sorted(set(rows.approxQuantile("length", [b / bands for b in range(1, bands)], 0.01 / bands))) if bands > 1 else []
-    banded = rows.withColumn("band", F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut > F.col("length"))))
+    by_length = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut > F.col("length")))
+    sizes = {r["band"]: r["count"] for r in rows.groupBy(by_length.alias("band")).count().collect()}
+    parts = [math.ceil(sizes.get(b, 0) * bands / (1.5 * total)) for b in range(len(cuts) + 1)] if total else [1]
+    dealt = F.array(*[F.struct(F.lit(sum(parts[:b])).alias("first"), F.lit(max(1, n)).alias("parts")) for b, n in enumerate(parts)])[by_length]
+    banded = rows.withColumn("band", (dealt["first"] + F.pmod(F.xxhash64("id", F.lit("band")), dealt["parts"])).cast("int"))
     longest = {r["band"]: r["most"] for r in banded.groupBy("band").agg(F.max("length").alias("most")).collect()}
     queries = rows.filter("asks").select("id", "x", "length", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"))
     spread = banded.select("id", "x", "band", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
@@ -116,6 +121,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, key: str = "vec_id", embed
         return pa.table([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "id", "score"])
 
     def met(asked: DataFrame, given: DataFrame) -> DataFrame:
+        # Both sides come from one table; new column identities keep Spark from taking one for the other.
+        asked, given = (side.select(*[F.col(c).alias(c) for c in side.columns]) for side in (asked, given))
         return asked.groupBy("group", "band").cogroup(given.groupBy("group", "band")).applyInArrow(search, "query_id long, id long, score long")
 
     first = min(longest, default=0)

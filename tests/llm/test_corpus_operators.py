@@ -118,6 +118,18 @@ def test_top_products_equal_full_sort(spark):
     assert not got
 
 
+def test_copies_of_one_vector_are_spread_over_bands(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(10)
+    rows = [(k, [3.0, 1.0] if k % 3 else [float(x) for x in rng.integers(-5, 6, 2)]) for k in range(400)]
+    found = vector_search.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    got = collections.defaultdict(list)
+    for r in sorted(found.collect()):
+        got[r.query_id].append((r.vec_id, r.score))
+    whole = {k: np.array(v).astype(int) * 1024 for k, v in rows}
+    assert got == {q: sorted(((k, int(v @ whole[q])) for k, v in whole.items() if k != q), key=lambda x: (-x[1], x[0]))[:10] for q in range(0, 400, 50)}
+
+
 def test_packing_keeps_every_token_once(docs, texts, tokenizers):
     from tokenizers import Tokenizer
 

@@ -104,9 +104,8 @@ def candidates(text: str) -> list[tuple[int, int]]:
 def best_segments(scored: list[tuple[int, int, int, float]]) -> list[Span]:
     """The disjoint segments with the highest sum of scores; text outside any segment scores 0."""
     scored = sorted(scored, key=lambda s: (s[1], s[0]))
-    ends = [s[1] for s in scored]
     best = [0.0]
-    before = [int(np.searchsorted(ends[:k], s[0], "right")) for k, s in enumerate(scored)]
+    before = np.searchsorted([s[1] for s in scored], [s[0] for s in scored], "right").tolist()
     for (_, _, _, score), i in zip(scored, before):
         best.append(max(best[-1], best[i] + score))
     chosen, k = [], len(scored)

@@ -67,7 +67,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics of every document and the verdict of rules and isolation forest."""
-    return anomaly.judge_quality(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+    judged = anomaly.judge_quality(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlysignal.config import RULES_28D, CurationRules
+from earlysignal.functions.sentiment import Lookup
 from earlysignal.operators import features as FE
 from earlysignal.operators.review_sentiment import early_reviews, score_reviews, sentiment_features
 
 GATE_COLUMNS = ["keep_product", "eligible", "observable_55d"]
-EARLY_COLUMNS = [
-    "reviews_28d", "active_days_28d", "avg_rating_28d", "std_rating_28d", "low_star_share_28d",
-    "helpful_sum_28d", "helpful_mean_28d", "helpful_share_pos_28d", "verified_rate_28d", "reviews_per_day_28d",
-]
+SIZE_COLUMNS = ["reviews_28d", "active_days_28d"]
+RATING_COLUMNS = ["avg_rating_28d", "std_rating_28d", "low_star_share_28d"]
+VOTE_COLUMNS = ["helpful_sum_28d", "helpful_mean_28d", "helpful_share_pos_28d"]
+PACE_COLUMNS = ["reviews_per_day_28d"]
+EARLY_COLUMNS = SIZE_COLUMNS + RATING_COLUMNS + VOTE_COLUMNS + ["verified_rate_28d"] + PACE_COLUMNS
 SENTIMENT_COLUMNS = [
     "vader_mean_28d", "vader_std_28d", "pct_pos_28d", "pct_neg_28d", "pct_neu_28d", "vader_p95_28d", "vader_p05_28d",
 ]
@@ -26,17 +28,19 @@ OUTCOME_COLUMNS = [
     "future_reviews_28d", "future_avg_rating", "future_low_star_rating", "rating_delta", "rating_stability",
     "success_label", "traction_label",
 ]
-TREND_COLUMNS = ["rating_slope_28d", "rating_trend_enough_reviews", "vader_slope_28d", "vader_trend_enough_reviews"]
-VELOCITY_COLUMNS = ["reviews_7d", "reviews_14d", "share_reviews_7d", "share_reviews_14d"]
+RATING_TREND_COLUMNS = ["rating_slope_28d", "rating_trend_enough_reviews"]
+SENTIMENT_TREND_COLUMNS = ["vader_slope_28d", "vader_trend_enough_reviews"]
+FRONT_LOAD_COLUMNS = ["share_reviews_7d", "share_reviews_14d"]
+VELOCITY_COLUMNS = ["reviews_7d", "reviews_14d"] + FRONT_LOAD_COLUMNS
+POLARITY_SHARE_COLUMNS = ["neg_share_28d", "neu_share_28d", "pos_share_28d"]
 STAR_COLUMNS = [
     "share_1star_28d", "share_2star_28d", "share_3star_28d", "share_4star_28d", "share_5star_28d",
-    "neg_share_28d", "neu_share_28d", "pos_share_28d", "net_rating_balance_28d", "rating_polarity_28d",
-    "extreme_polarity_28d", "div_rating_28d",
+    *POLARITY_SHARE_COLUMNS, "net_rating_balance_28d", "rating_polarity_28d", "extreme_polarity_28d", "div_rating_28d",
 ]
-MODEL_TABLE_COLUMNS = (
-    ["parent_asin"] + GATE_COLUMNS + EARLY_COLUMNS + SENTIMENT_COLUMNS + OUTCOME_COLUMNS
-    + TREND_COLUMNS + VELOCITY_COLUMNS + STAR_COLUMNS
-)
+LATER_BLOCKS = RATING_TREND_COLUMNS + SENTIMENT_TREND_COLUMNS + VELOCITY_COLUMNS + STAR_COLUMNS
+MODEL_TABLE_COLUMNS = ["parent_asin"] + GATE_COLUMNS + EARLY_COLUMNS + SENTIMENT_COLUMNS + OUTCOME_COLUMNS + LATER_BLOCKS
+#: All that is known at the end of the early window, and so may be learned from.
+FEATURE_COLUMNS = EARLY_COLUMNS + SENTIMENT_COLUMNS + LATER_BLOCKS
 
 
 def numeric_block(gated: DataFrame, rules: CurationRules = RULES_28D) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earlysignal.config import POLARITY_CUT_28D, RULES_28D, CurationRules
 from earlysignal.functions.sentiment import Lookup, polarity_flags, spread, with_sentiment
-from earlysignal.functions.text import review_tail
+from earlysignal.functions.text import build_text, review_tail
 from earlysignal.functions.time import epoch_seconds, seconds_to_day
 
 
@@ -19,9 +19,10 @@ def early_reviews(reviews: DataFrame, kept: DataFrame, rules: CurationRules = RU
     return reviews.join(kept, rules.key, "inner").withColumn("d", d).filter(F.col("d").between(lo, hi))
 
 
-def score_reviews(df: DataFrame, valence: Lookup, tail_chars: int = 500, cut: float = POLARITY_CUT_28D) -> DataFrame:
-    """Adds ``review_tail``, its ``compound`` score and inclusive polarity flags."""
-    df = spread(df).withColumn("review_tail", review_tail("title", "text", tail_chars))
+def score_reviews(df: DataFrame, valence: Lookup, tail_chars: int | None = 500, cut: float = POLARITY_CUT_28D) -> DataFrame:
+    """Adds ``review_tail``, its ``compound`` score and inclusive polarity flags; without ``tail_chars`` the whole body counts."""
+    read = build_text("title", "text") if tail_chars is None else review_tail("title", "text", tail_chars)
+    df = spread(df).withColumn("review_tail", read)
     df = with_sentiment(df, F.col("review_tail"), valence, "compound")
     pos, neg, neu = polarity_flags(F.col("compound"), cut, inclusive=True)
     return df.withColumn("sent_pos", pos).withColumn("sent_neg", neg).withColumn("sent_neu", neu)

@@ -65,13 +65,13 @@ def review_tail_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("parent_asin", "asin", "user_id", "timestamp", review_tail("title", "text", 500).alias("review_tail"))
 
 
-def _scored_early(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _scored_early(spark: SparkSession, data_dir: str, tail_chars: int | None = 500) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
     reviews = load_reviews(spark, data_dir)
     gated = gated_profile(reviews)
     kept = gated.filter("keep_product").select(KEY, "launch_sec")
     lex = lexicon_literal(load_lexicon(spark, data_dir))
-    return gated, RS.score_reviews(RS.early_reviews(reviews, kept), lex)
+    return gated, RS.score_reviews(RS.early_reviews(reviews, kept), lex, tail_chars)
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +99,14 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of early reviews whose sentiment contradicts their stars."""
-    _, scored = _scored_early(spark, data_dir)
+    """Share of early reviews whose sentiment contradicts their stars, from whole texts."""
+    _, scored = _scored_early(spark, data_dir, tail_chars=None)
     return RS.sentiment_mismatch(scored)
 
 
 def polarity_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percent negative, neutral and positive early-review sentiment per star rating."""
-    _, scored = _scored_early(spark, data_dir)
+    """Percent negative, neutral and positive early-review sentiment per star rating, from whole texts."""
+    _, scored = _scored_early(spark, data_dir, tail_chars=None)
     return RS.polarity_by_rating(scored)
 
 

@@ -130,14 +130,14 @@ def _split_matrix(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 def logistic_ranker(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The recommended ranker: balanced logistic regression on the 34 no-vote features."""
     t = _split_matrix(spark, data_dir, seed)
-    cols = MO.feature_sets([c for c in t.columns if c not in (KEY, LABEL, "split")])["E_multimodal_no_helpful"]
+    cols = MO.feature_sets()["E_multimodal_no_helpful"]
     ranker = MO.fit_logistic(t.filter("split = 'train'"), cols)
     return ranker.score(t.filter("split = 'test'"))
 
 
 def _boosted(spark: SparkSession, data_dir: str, preset: str, seed: int = SEED, stops_early: bool = True) -> DataFrame:
     t = _split_matrix(spark, data_dir, seed)
-    cols = MO.feature_sets([c for c in t.columns if c not in (KEY, LABEL, "split")])["D_multimodal"]
+    cols = MO.feature_sets()["D_multimodal"]
     fit_rows = t.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
     if stops_early:
         ranker = MO.fit_boosted(fit_rows, cols, preset, validation_col="_val", seed=seed)
@@ -169,7 +169,7 @@ def _metric_row(scored: DataFrame, **labels) -> DataFrame:
 def ablation_study(spark: SparkSession, data_dir: str, seed: int = SEED, boost_rounds: int = 1000) -> DataFrame:
     """Five feature sets under three model types on one split, ranked by P@100 then P@500."""
     t = _split_matrix(spark, data_dir, seed)
-    sets = MO.feature_sets([c for c in t.columns if c not in (KEY, LABEL, "split")])
+    sets = MO.feature_sets()
     train = t.filter("split = 'train'")
     fit_rows = t.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
     test = t.filter("split = 'test'")
@@ -189,7 +189,7 @@ def ablation_study(spark: SparkSession, data_dir: str, seed: int = SEED, boost_r
 def seed_robustness(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4), boost_rounds: int = 1000) -> DataFrame:
     """Each model type re-split and refitted on five seeds; mean and sample std of each test metric."""
     m = _matrix(spark, data_dir)
-    cols = MO.feature_sets([c for c in m.columns if c not in (KEY, LABEL)])["E_multimodal_no_helpful"]
+    cols = MO.feature_sets()["E_multimodal_no_helpful"]
     rows = None
     for seed in seeds:
         t = _materialize(SP.stratified_split(m, KEY, LABEL, SPLIT_NAMES, SPLIT_FRACTIONS, seed))
@@ -213,7 +213,7 @@ def seed_robustness(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4), b
 def oof_text_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
     """Out-of-fold text-model probabilities for training families and a refit's for test families."""
     t = _split_matrix(spark, data_dir, seed)
-    text_cols = MO.feature_sets([c for c in t.columns if c not in (KEY, LABEL, "split")])["C_text_only"]
+    text_cols = MO.feature_sets()["C_text_only"]
     train = _materialize(SP.stratified_folds(t.filter("split != 'test'"), KEY, LABEL, k, seed))
     out = None
     for fold in range(k):
@@ -229,7 +229,7 @@ def _stacked(spark: SparkSession, data_dir: str, seed: int = SEED):
     t = _split_matrix(spark, data_dir, seed)
     p = oof_text_scores(spark, data_dir, seed=seed).select(KEY, "p_text")
     x = t.join(p, KEY, "inner")
-    cols = MO.tree_stack_columns([c for c in t.columns if c not in (KEY, LABEL, "split")]) + ["p_text"]
+    cols = MO.tree_stack_columns() + ["p_text"]
     fit_rows = x.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
     ranker = MO.fit_boosted(fit_rows, cols, "xgb", validation_col="_val", seed=seed, featureSubsetStrategy="0.9")
     return ranker, x.filter("split = 'test'"), cols

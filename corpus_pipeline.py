@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlysignal.llm.language import UNDETERMINED, fit_language_model, identify_languages, labelled_sample
+from earlysignal.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from earlysignal.llm.line_chunks import remove_repeated_chunks
 from earlysignal.llm.near_duplicates import near_duplicate_components
 from earlysignal.llm.packing import pack_documents
@@ -23,7 +23,7 @@ from earlysignal.sources.tables import load_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in which no language can be told, such as those without a letter."""
-    model = fit_language_model(labelled_sample(docs))
+    model = fit_language_model(docs)
     known = identify_languages(docs, model).filter(F.col("lang_pred") != UNDETERMINED)
     return docs.join(known.select("doc_id"), "doc_id", "left_semi")
 

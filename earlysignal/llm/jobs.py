@@ -61,7 +61,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and of its parts, learned from documents that are not held out."""
     docs = load_table(spark, data_dir, "documents")
-    model = language.fit_language_model(language.labelled_sample(docs.filter(~held_out())))
+    model = language.fit_language_model(docs.filter(~held_out()))
     return language.identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 

@@ -15,14 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlysignal.llm.sampling import bounded_sample
 from earlysignal.llm.textbytes import LOWER, first_of_each, slices, words
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 SWITCH_PRICE = 12.0
-#: Labelled documents that a model is fitted on, at most about so many.
-SAMPLE_ROWS = 20_000
 
 # Scripts by the first byte of a letter's UTF-8 form; 0 is no letter, the last is any other script.
 SCRIPT_BYTES = {1: (0xC3, 0xC9), 2: (0xCD, 0xCF), 3: (0xD0, 0xD3), 4: (0xD6, 0xD7), 5: (0xD8, 0xDB), 6: (0xE0, 0xE0), 7: (0xE3, 0xE9), 8: (0xEA, 0xED), 9: (0xF0, 0xF4)}
@@ -56,7 +53,7 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Counts trigrams and scripts of the labelled texts; rows without text or language teach nothing."""
+    """Counts trigrams and scripts of all labelled texts, however few of the rows they are; rows without text or language teach nothing."""
     size = (1 << BUCKET_BITS) + SCRIPTS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,10 +67,12 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                 np.add.at(inside, ends, -1)
                 keep = np.cumsum(inside[:-1]) > 0
                 own = np.repeat(np.arange(lo, hi), np.diff(offsets))
-                for label in set(labels[lo:hi]):
-                    part = keep & (labels[own] == label)
-                    found = np.bincount(codes[part], minlength=1 << BUCKET_BITS)
-                    counts.setdefault(label, np.zeros(size, np.int64))[:] += np.append(found, np.bincount(SCRIPT[data[part]], minlength=SCRIPTS))
+                names, label = np.unique(labels[lo:hi], return_inverse=True)
+                of = label[own[keep] - lo] * size
+                found = np.bincount(of + codes[keep], minlength=len(names) * size)
+                found += np.bincount(of + (1 << BUCKET_BITS) + SCRIPT[data[keep]], minlength=len(names) * size)
+                for name, row in zip(names, found.reshape(-1, size)):
+                    counts.setdefault(name, np.zeros(size, np.int64))[:] += row
         for label, found in counts.items():
             at = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array([label] * len(at), pa.string()), pa.array(at), pa.array(found[at])], ["lang", "bucket", "n"])
@@ -181,8 +180,3 @@ def _word_scores(model: LanguageModel, data: np.ndarray, codes: np.ndarray, star
     scores -= scores.max(axis=1, keepdims=True)
     scores[script == 0] = 0
     return np.maximum(scores, -50)
-
-
-def labelled_sample(docs: DataFrame, key: str = "doc_id", rows: int = SAMPLE_ROWS) -> DataFrame:
-    """A bounded sample of the documents to learn languages from."""
-    return bounded_sample(docs, key, rows)

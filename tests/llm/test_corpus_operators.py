@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from earlysignal.llm import anomaly, chat, language, line_chunks, near_duplicates, packing, personal_data, pieces, text_quality, vector_search
+from earlysignal.llm import anomaly, chat, jobs, language, line_chunks, near_duplicates, packing, personal_data, pieces, text_quality, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " ", "\n\n", "x", "É è", "日本語 text", "a\x85b  c", "<|endoftext|> ▁ x", "don't  stop\t\n now ", "w" * 5000]
@@ -195,6 +195,16 @@ def test_languages_of_mixed_texts(spark):
     assert [s.lang for s in found[1].spans] == ["aa", "bb"] and abs(found[1].spans[1].first_word - 40) <= 1
 
 
+def test_few_labels_in_a_large_table_are_learned(spark, tmp_path):
+    # Made-up words: four labelled rows, one of them the only one of its language, among 60,000 without a label.
+    rare = spark.createDataFrame([(0, "kito pato", "aa"), (1, "pito kato", "aa"), (2, "tapi koti", "aa"), (3, "zurel murez", "bb")], "doc_id long, text string, lang string")
+    rows = rare.union(spark.range(4, 60_004).select("id", F.lit("kito"), F.lit(None).cast("string")))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_languages(spark, str(tmp_path)).filter("doc_id < 4 or doc_id = 60003")
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {0: "aa", 1: "aa", 2: "aa", 3: "bb", 60003: "aa"}
+    assert corpus_pipeline.keep_known_languages(spark, rows, "").count() == 60_004
+
+
 def test_best_path_equals_exhaustive_search():
     rng = np.random.default_rng(8)
     scores, doc = rng.normal(0, 2, (11, 2)), np.repeat([0, 1], [5, 6])

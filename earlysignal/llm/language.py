@@ -21,13 +21,31 @@ UNDETERMINED = "und"
 BUCKET_BITS = 15
 SWITCH_PRICE = 12.0
 
-# Scripts by the first byte of a letter's UTF-8 form; 0 is no letter, the last is any other script.
-SCRIPT_BYTES = {1: (0xC3, 0xC9), 2: (0xCD, 0xCF), 3: (0xD0, 0xD3), 4: (0xD6, 0xD7), 5: (0xD8, 0xDB), 6: (0xE0, 0xE0), 7: (0xE3, 0xE9), 8: (0xEA, 0xED), 9: (0xF0, 0xF4)}
+# Scripts by the first two bytes of a letter's UTF-8 form, as (first, last); 0 is no letter. 10 to 13 are Armenian, Syriac,
+# Thaana and N'Ko; 14 are the scripts from Burmese and Georgian to Khmer and Coptic. E2 80 to E2 AF are punctuation and symbols.
+SCRIPT_BYTES = {
+    1: [(0xC380, 0xC9BF), (0xE1B4, 0xE1BB)],
+    2: [(0xCD80, 0xCFBF), (0xE1BC, 0xE1BF)],
+    3: [(0xD080, 0xD4AF)],
+    4: [(0xD690, 0xD7BF)],
+    5: [(0xD880, 0xDBBF), (0xDD90, 0xDDBF)],
+    6: [(0xE080, 0xE0BF)],
+    7: [(0xE380, 0xE9BF)],
+    8: [(0xEA80, 0xEDBF)],
+    9: [(0xF080, 0xF4BF)],
+    10: [(0xD4B0, 0xD68F)],
+    11: [(0xDC80, 0xDD8F)],
+    12: [(0xDE80, 0xDEBF)],
+    13: [(0xDF80, 0xDFBF)],
+    14: [(0xE180, 0xE1B3), (0xE2B0, 0xE2B7)],
+}
 SCRIPTS = len(SCRIPT_BYTES) + 1
-SCRIPT = np.zeros(256, np.uint8)
-for _script, (_first, _last) in SCRIPT_BYTES.items():
-    SCRIPT[_first : _last + 1] = _script
-SCRIPT[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = 1
+SCRIPT = np.zeros(1 << 16, np.uint8)
+for _script, _ranges in SCRIPT_BYTES.items():
+    for _first, _last in _ranges:
+        SCRIPT[_first : _last + 1] = _script
+for _letter in [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]:
+    SCRIPT[_letter << 8 : (_letter + 1) << 8] = 1
 
 
 @dataclass(frozen=True)
@@ -39,6 +57,11 @@ class LanguageModel:
     uses: np.ndarray
 
 
+def _scripts(data: np.ndarray) -> np.ndarray:
+    """The script of the letter that begins at each byte, 0 where none does."""
+    return SCRIPT[(data.astype(np.uint16) << 8) | np.append(data[1:], np.uint8(0))[: len(data)]]
+
+
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Trigram buckets around every byte, and the words' starts, ends and documents."""
     low = LOWER[data]
@@ -70,7 +93,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                 names, label = np.unique(labels[lo:hi], return_inverse=True)
                 of = label[own[keep] - lo] * size
                 found = np.bincount(of + codes[keep], minlength=len(names) * size)
-                found += np.bincount(of + (1 << BUCKET_BITS) + SCRIPT[data[keep]], minlength=len(names) * size)
+                found += np.bincount(of + (1 << BUCKET_BITS) + _scripts(data)[keep], minlength=len(names) * size)
                 for name, row in zip(names, found.reshape(-1, size)):
                     counts.setdefault(name, np.zeros(size, np.int64))[:] += row
         for label, found in counts.items():
@@ -139,9 +162,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
                 letters = np.zeros((hi - lo, n + 1))
                 edges, labels = np.zeros(0, np.int64), np.zeros(0, np.int16)
                 if len(starts) and n:
-                    scores = _word_scores(model, data, codes, starts, ends)
+                    scripts = _scripts(data)
+                    scores = _word_scores(model, scripts, codes, starts, ends)
                     labels = best_path(scores, doc, price)
-                    size = np.add.reduceat(np.append(SCRIPT[data] > 0, False).astype(np.int64), starts)
+                    size = np.add.reduceat(np.append(scripts > 0, False).astype(np.int64), starts)
                     letters[:, :n] = np.bincount(doc * n + labels, weights=size, minlength=(hi - lo) * n).reshape(-1, n)
                     edges = np.flatnonzero(np.append(True, (labels[1:] != labels[:-1]) | (doc[1:] != doc[:-1])) & has_letter[lo:hi][doc])
                 known = has_letter[lo:hi] & (n > 0)
@@ -165,14 +189,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     )
 
 
-def _word_scores(model: LanguageModel, data: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _word_scores(model: LanguageModel, scripts: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Scores of the words by language, the best at 0; scripts rule out languages that don't use them."""
-    steps = np.zeros(len(data) + 1, np.int8)
+    steps = np.zeros(len(scripts) + 1, np.int8)
     np.add.at(steps, starts, 1)
     np.add.at(steps, ends, -1)
     inside = np.cumsum(steps[:-1]) > 0
     scores = np.empty((len(starts), len(model.languages)), np.float32)
-    script = np.maximum.reduceat(np.where(inside, SCRIPT[data], 0), starts)
+    script = np.maximum.reduceat(np.where(inside, scripts, 0), starts)
     for k, table in enumerate(model.scores):
         scores[:, k] = np.add.reduceat(np.where(inside, table[codes], np.float32(0)), starts)
     ruled_out = ~model.uses.T[script] & model.uses.T[script].any(axis=1, keepdims=True)

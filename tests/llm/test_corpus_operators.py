@@ -205,6 +205,18 @@ def test_few_labels_in_a_large_table_are_learned(spark, tmp_path):
     assert corpus_pipeline.keep_known_languages(spark, rows, "").count() == 60_004
 
 
+def test_languages_of_every_script(spark):
+    said = {
+        "am": "ሰላም ለዓለም ሁሉ", "de": "Hallo schöne Welt", "dv": "ދިވެހި ބަސް", "hy": "Բարեւ աշխարհ", "ka": "გამარჯობა მსოფლიო", "km": "សួស្តី ពិភពលោក",
+        "my": "မင်္ဂလာပါ ကမ္ဘာ", "nqo": "ߒߞߏ ߞߊ߲", "syr": "ܫܠܡܐ ܥܠܡܐ", "vi": "thế giới tiếng Việt", "zgh": "ⵜⴰⵎⴰⵣⵉⵖⵜ ⴰⵣⵓⵍ",
+    }
+    model = language.fit_language_model(spark.createDataFrame([(t, lang) for lang, t in said.items()], "text string, lang string"))
+    # Dashes and quotation marks are no letters.
+    rows = [(k, f"“{t}” – …") for k, t in enumerate(said.values())]
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {list(said)[r.doc_id]: (r.lang_pred, r.score) for r in found} == {lang: (lang, 1.0) for lang in said}
+
+
 def test_best_path_equals_exhaustive_search():
     rng = np.random.default_rng(8)
     scores, doc = rng.normal(0, 2, (11, 2)), np.repeat([0, 1], [5, 6])

@@ -17,15 +17,15 @@ from earlysignal.llm.line_chunks import remove_repeated_chunks
 from earlysignal.llm.near_duplicates import near_duplicate_components
 from earlysignal.llm.packing import pack_documents
 from earlysignal.llm.personal_data import mask_personal_data
-from earlysignal.llm.sampling import stored
+from earlysignal.llm.sampling import numbered, stored
 from earlysignal.sources.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in which no language can be told, such as those without a letter."""
     model = fit_language_model(docs)
-    known = identify_languages(docs, model).filter(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi")
+    found = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model, key="row")
+    return found.filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +35,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    return docs.join(near_duplicate_components(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near duplicates, and one row of it; rows without an id come last."""
+    rows = numbered(docs, "_row")
+    groups = rows.select("_row", "doc_id").join(near_duplicate_components(rows, "_row").select("_row", "component_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

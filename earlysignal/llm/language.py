@@ -14,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from earlysignal.llm.textbytes import LOWER, first_of_each, slices, words
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 SWITCH_PRICE = 12.0
+_SPAN = StructType().add("lang", StringType()).add("first_word", IntegerType()).add("words", IntegerType())
+_FOUND = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("spans", ArrayType(_SPAN))
 
 # Scripts by the first two bytes of a letter's UTF-8 form, as (first, last); 0 is no letter. 10 to 13 are Armenian, Syriac,
 # Thaana and N'Ko; 14 are the scripts from Burmese and Georgian to Khmer and Coptic. E2 80 to E2 AF are punctuation and symbols.
@@ -150,6 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     ``spans`` lists runs of words of one language as ``(lang, first_word, words)``.
     A text that is null or has no letter gets ``und``, score 0 and no spans, as does
     every text if the model knows no language. Ties go to the first language by name.
+    ``key`` can be a column of any type, also a whole row as a struct.
     """
     languages = pa.array([*model.languages, UNDETERMINED])
     n = len(model.languages)
@@ -184,9 +188,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
                 )
 
     letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col(key).alias("id"), F.col(text).alias("text"), letter.alias("has_letter")).mapInArrow(
-        run, f"`{key}` long, lang_pred string, score double, spans array<struct<lang:string,first_word:int,words:int>>"
-    )
+    found = StructType([StructField(key, docs.schema[key].dataType), *_FOUND])
+    return docs.select(F.col(key).alias("id"), F.col(text).alias("text"), letter.alias("has_letter")).mapInArrow(run, found)
 
 
 def _word_scores(model: LanguageModel, scripts: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -21,6 +21,11 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df if share == 1.0 else df.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written and read back, with a number of its own for every row in the new column ``name``."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder below ``spark.checkpoint.dir`` and reads it back, so that lost executors cost no recomputation."""
     spark: SparkSession = df.sparkSession

@@ -265,6 +265,16 @@ def test_repeated_chunks_go_but_for_the_first(docs, texts, spark):
         assert found[k].startswith(f"own start {k}") and found[k].endswith(f"own end {k}") and len(found[k]) < len(passage) / 2
 
 
+def test_pipeline_keeps_one_of_rows_delivered_twice_and_rows_without_id(spark):
+    # Made-up texts: two documents delivered twice, one text under two ids, and two rows without an id.
+    said = [" ".join(made_up_words(np.random.default_rng(k), 40)) for k in range(5)]
+    rows = [(1, said[0]), (2, said[1]), (1, said[0]), (2, said[1]), (4, said[2]), (3, said[2]), (None, said[3]), (None, said[4]), (None, said[0])]
+    docs = spark.createDataFrame([(k, t, "aa", "made up", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted(zip(said, [1, 2, 3, None, None]))
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(docs, spark, tokenizers):
     rows = docs.select("doc_id", "text", "lang", F.col("id").alias("source"), F.length("text").cast("long").alias("n_chars"))
     for _, stage in corpus_pipeline.STAGES[:-1]:

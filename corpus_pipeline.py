@@ -30,7 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes runs of lines that other documents repeat out of all but the first of them."""
-    cleaned = remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long"))
+    # Rows without an id are told apart by their text.
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    cleaned = remove_repeated_chunks(keyed, "_key").withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(docs.columns)
 
 

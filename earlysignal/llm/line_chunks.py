@@ -1,10 +1,10 @@
-"""Removal of runs of lines that repeat anywhere in a corpus.
+"""Removal of passages of lines that repeat anywhere in a corpus.
 
-Texts are cut into chunks where a hash over the two preceding line hashes falls in
-a fixed class. The cuts follow the content, so a passage keeps its chunks wherever
-it stands and whatever stands before it. Chunks of several lines are counted by
-hash over the whole corpus; the first of each repeated chunk stays, and the others
-go once their bytes are found equal to it.
+A chunk is a pair of neighbouring lines, or one long line. Chunks begin at every
+line and overlap, so a repeated passage is found whole, from its first line to its
+last, whatever stands around it. Chunks are counted by digest over the whole
+corpus; the first of each stays, and the lines of the others go. Each line that
+goes so has an equal one at an earlier place, and no line vanishes from the corpus.
 """
 
 from __future__ import annotations
@@ -12,31 +12,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One in so many lines begins a chunk, on average.
-LINES_PER_CHUNK = 3
+from earlysignal.llm.sampling import stored
+
 MIN_LINES = 2
+#: A line of more words than this is a chunk by itself.
+LONG_LINE_WORDS = 50
 
+# Up to three letters count as a word in scripts that put no spaces between words.
+# Both classes are ranges, the most common first, as a class of scripts takes far longer to test.
+_UNSPACED = r"\u3400-\u9FFF\u3040-\u30FF\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\x{20000}-\x{3FFFF}"
+_SPACED = r"!-\u0DFF\u1100-\u177F\u1800-\u303F\u3100-\u33FF\uA000-\x{1FFFF}\x{40000}-\x{10FFFF}\u0F00-\u0FFF\u10A0-\u10FF\x00-\x08\x0E-\x1F"
+_LONG_LINE = rf"^\s*+(?:(?:[{_SPACED}]++|[{_UNSPACED}]{{1,3}}+)\s*+){{{LONG_LINE_WORDS}}}+\S"
+_WORD_CHARACTER = r"[\p{L}\p{N}]"
 
-def line_chunks(text: Column) -> Column:
-    """The text's chunks in order, as an array of strings that ``\\n`` joins to the whole text."""
-    hashed = F.transform(F.split(text, "\n", -1), lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash")))
 
-    def cut(rows: Column) -> Column:
-        starts = F.filter(
-            F.sequence(F.lit(0), F.size(rows) - 1),
-            lambda i: (i == 0) | (F.pmod(F.xxhash64(F.get(rows, i - 1)["hash"], F.get(rows, i - 2)["hash"]), F.lit(LINES_PER_CHUNK)) == 0),
-        )
-        return _with(
-            F.struct(rows.alias("rows"), starts.alias("starts")),
-            lambda x: F.transform(
-                x["starts"],
-                lambda start, k: F.array_join(
-                    F.transform(F.slice(x["rows"], start + 1, F.coalesce(F.get(x["starts"], k + 1), F.size(x["rows"])) - start), lambda r: r["line"]), "\n"
-                ),
-            ),
-        )
+def line_chunks(lines: Column, min_lines: int = MIN_LINES) -> Column:
+    """The chunks of a text's lines, as strings ``first line:last line:digest``.
+
+    Lines without a letter or digit begin and end no chunk, but belong to the chunk around them.
+    """
+
+    def chunk(lines: Column, first: Column, last: Column) -> Column:
+        return F.concat_ws(":", first, last, F.md5(F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").cast("binary")))
+
+    def build(x: Column) -> Column:
+        lines, at = x["lines"], x["at"]
+        passages = F.transform(at, lambda i, k: F.when(k + min_lines <= F.size(at), chunk(lines, i, F.get(at, k + (min_lines - 1)))))
+        single = F.transform(F.filter(at, lambda i: (F.octet_length(F.get(lines, i)) > 2 * LONG_LINE_WORDS) & F.get(lines, i).rlike(_LONG_LINE)), lambda i: chunk(lines, i, i))
+        return F.concat(F.filter(passages, lambda c: c.isNotNull()), single)
 
-    return _with(hashed, cut)
+    def placed(lines: Column) -> Column:
+        at = F.filter(F.transform(lines, lambda line, i: F.when(F.substring(line, 1, 20).rlike(_WORD_CHARACTER) | line.rlike(_WORD_CHARACTER), i)), lambda i: i.isNotNull())
+        return _with(F.struct(lines.alias("lines"), at.alias("at")), build)
+
+    return _with(lines, placed)
 
 
 def _with(value: Column, body) -> Column:
@@ -44,38 +53,51 @@ def _with(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _without(text: Column, marks: Column, min_lines: int) -> Column:
+    """The text without the lines of its marked chunks, and the number of runs of lines that went."""
+
+    def part(chunk: Column, k: int) -> Column:
+        return F.split_part(chunk, F.lit(":"), F.lit(k)).cast("int")
+
+    def cut(lines: Column) -> Column:
+        # Marks of another text under the same key differ in place or digest.
+        own = F.array_intersect(line_chunks(lines, min_lines), marks)
+        gone = F.array_distinct(F.flatten(F.transform(own, lambda c: F.sequence(part(c, 1), part(c, 2)))))
+        return _with(
+            gone,
+            lambda gone: F.struct(
+                F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n").alias("text"),
+                F.size(F.array_except(gone, F.transform(gone, lambda i: i + 1))).alias("removed"),
+            ),
+        )
+
+    return _with(F.split(text, "\n", -1), cut)
+
+
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
-    """Returns ``docs`` with repeated chunks taken out of ``text``, and ``removed_chunks``, their number.
+    """Returns ``docs`` without repeated passages in ``text``, and ``removed_chunks``, the number of runs of lines taken out.
 
-    Of equal chunks with at least ``min_lines`` lines and a letter or digit, the one with the smallest key, and
-    in it the earliest, stays; the text of an exact copy can so become empty. Null texts
-    stay null, and rows with a null key are left as they are. Rows that repeat a key lose
-    the same chunks. Other columns pass through, but for an older ``removed_chunks``.
+    A passage has at least ``min_lines`` lines with a letter or digit, or is one line of more than ``LONG_LINE_WORDS``
+    words. Of equal ones, that with the smallest key, and in it the earliest, stays; the text of an exact copy can so
+    become empty. Null texts stay null, and rows with a null key are left as they are. Rows that repeat a key and
+    text lose the same passages. Other columns pass through, but for an older ``removed_chunks``.
     """
-    cut = docs.select(F.col(key).alias("_doc"), line_chunks(F.col(text)).alias("_chunks"))
-    placed = cut.select("_doc", F.posexplode("_chunks").alias("_at", "_chunk")).filter(
-        F.col("_doc").isNotNull() & (F.size(F.split("_chunk", "\n", min_lines)) >= min_lines) & F.col("_chunk").rlike(r"[\p{L}\p{N}]")
-    ).withColumn("_hash", F.xxhash64("_chunk"))
-    repeated = (
-        placed.groupBy("_hash")
-        .agg(F.count("*").alias("_n"), F.min(F.struct("_doc", "_at", "_chunk")).alias("_first"))
-        .filter("_n > 1")
-        .select("_hash", "_first")
+    chunk = F.explode(line_chunks(F.split(text, "\n", -1), min_lines))
+    chunks = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("_doc"), chunk.alias("_chunk")).select(
+        "_doc", F.split_part("_chunk", F.lit(":"), F.lit(1)).cast("int").alias("_at"), F.split_part("_chunk", F.lit(":"), F.lit(2)).cast("int").alias("_end"),
+        F.unhex(F.split_part("_chunk", F.lit(":"), F.lit(3))).alias("_digest"),
     )
+    placed = stored(chunks, "chunks")
+    repeated = placed.groupBy("_digest").agg(F.count("*").alias("_n"), F.min(F.struct("_doc", "_at")).alias("_first")).filter("_n > 1").select("_digest", "_first")
     marks = (
-        placed.select("_doc", "_at", "_hash")
-        .join(repeated, "_hash")
-        .filter(F.struct("_doc", "_at") > F.struct("_first._doc", "_first._at"))
+        placed.join(repeated, "_digest")
+        .filter(F.struct("_doc", "_at") > F.col("_first"))
         .groupBy("_doc")
-        .agg(F.collect_list(F.concat_ws(":", "_at", "_first._chunk")).alias("_marks"))
+        .agg(F.collect_set(F.concat_ws(":", "_at", "_end", F.lower(F.hex("_digest")))).alias("_marks"))
     )
-    # Equal strings, place and bytes alike, are what array_except takes out.
     rows = docs.select(F.col(key).alias("_doc"), F.struct("*").alias("_row")).join(marks, "_doc", "left")
-    tagged = F.transform(line_chunks(F.col("_row")[text]), lambda chunk, at: F.concat_ws(":", at, chunk))
-    rest = F.when(F.col("_marks").isNotNull(), F.array_except(tagged, F.col("_marks")))
-    rows = rows.select("_row", rest.alias("_rest"), F.size("_marks").alias("_removed"))
-    kept = F.array_join(F.transform("_rest", lambda x: F.substr(x, F.instr(x, F.lit(":")) + 1)), "\n")
+    rows = rows.select("_row", F.when(F.col("_marks").isNotNull(), _without(F.col("_row")[text], F.col("_marks"), min_lines)).alias("_rest"))
     return rows.select(
-        *[F.coalesce(kept, F.col("_row")[c]).alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c != "removed_chunks"],
-        F.greatest("_removed", F.lit(0)).alias("removed_chunks"),
+        *[F.coalesce("_rest.text", F.col("_row")[c]).alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c != "removed_chunks"],
+        F.coalesce("_rest.removed", F.lit(0)).alias("removed_chunks"),
     )

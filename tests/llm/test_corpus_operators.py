@@ -265,6 +265,18 @@ def test_repeated_chunks_go_but_for_the_first(docs, texts, spark):
         assert found[k].startswith(f"own start {k}") and found[k].endswith(f"own end {k}") and len(found[k]) < len(passage) / 2
 
 
+def test_repeated_passages_go_from_first_to_last_line(spark):
+    # Made-up lines: passages of 2 to 6 lines, one with a blank line, and long single lines between lines of their own.
+    rng = np.random.default_rng(11)
+    passages = ["\n".join(" ".join(made_up_words(rng, 8)) for _ in range(n)) for n in (2, 3, 4, 5, 6) * 4]
+    passages += ["one heading\n\nand its text", " ".join(made_up_words(rng, 51)), "字" * 200]
+    short = " ".join(made_up_words(rng, 50))
+    rows = [(k * len(passages) + p, f"start {k} {p}\n{text}\nmiddle {k} {p}\n{short}\nend {k} {p}") for k in range(3) for p, text in enumerate(passages)]
+    found = line_chunks.remove_repeated_chunks(spark.createDataFrame([*rows, (0, "another\ntext")], "doc_id long, text string")).collect()
+    want = {(d, t if d < len(passages) else t.replace(passages[d % len(passages)] + "\n", ""), int(d >= len(passages))) for d, t in rows}
+    assert {tuple(r) for r in found} == want | {(0, "another\ntext", 0)}
+
+
 def test_pipeline_keeps_one_of_rows_delivered_twice_and_rows_without_id(spark):
     # Made-up texts: two documents delivered twice, one text under two ids, and two rows without an id.
     said = [" ".join(made_up_words(np.random.default_rng(k), 40)) for k in range(5)]

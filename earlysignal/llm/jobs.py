@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlysignal.llm import anomaly, chat, language, line_chunks, near_duplicates, packing, personal_data, pieces, text_quality, vector_search
+from earlysignal.llm import anomaly, chat, language, line_chunks, near_duplicates, packing, personal_data, pieces, text_quality, url_filters, vector_search
 from earlysignal.llm.sampling import held_out
 from earlysignal.sources.tables import load_table
 
+#: Sections of sites whose pages are always or never wanted.
+SITE_VERDICTS = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _tokenizers() -> str:
     return os.environ["TOKENIZER_DIR"]
@@ -80,3 +83,8 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether the document stays."""
     return near_duplicates.near_duplicate_components(load_table(spark, data_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to block the address of every page, by site rules and by rules mined from what these decide."""
+    return url_filters.judge_urls(load_table(spark, data_dir, "pages"), SITE_VERDICTS)

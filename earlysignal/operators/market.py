@@ -17,6 +17,7 @@ from earlysignal.functions.sentiment import Lookup, spread, with_sentiment
 from earlysignal.functions.text import NON_WS_CLASS, char_count, join_text, word_count
 from earlysignal.functions.time import elapsed_days, epoch_day, utc_year_of_day
 from earlysignal.operators.profile import one_meta_row, store_top_grouping, variant_launch
+from earlysignal.operators.ranking import exact_percentiles
 
 STARS = (1, 2, 3, 4, 5)
 
@@ -80,9 +81,10 @@ def engagement_segments(stats: DataFrame) -> DataFrame:
     """Rating percentiles of variants by 90-day review volume (>=7, 2-6, <2)."""
     n = F.col("review_count_90d")
     seg = F.when(n >= 7, "high").when((n >= 2) & (n <= 6), "low").otherwise("least")
-    agg = stats.groupBy(seg.alias("segment")).agg(
-        F.count(F.lit(1)).alias("products"),
-        *[F.percentile("avg_rating", q).alias(name) for name, q in SEGMENT_QUANTILES],
+    rows = stats.select(seg.alias("segment"), "avg_rating")
+    cuts = exact_percentiles(rows, ["avg_rating"], [q for _, q in SEGMENT_QUANTILES], by=["segment"])
+    agg = rows.groupBy("segment").agg(F.count("*").alias("products")).join(cuts, "segment", "left").select(
+        "segment", "products", *[F.col("avg_rating")[i].alias(name) for i, (name, _) in enumerate(SEGMENT_QUANTILES)]
     )
     segs = stats.sparkSession.createDataFrame([(s,) for s in SEGMENTS], "segment string")
     return segs.join(agg, "segment", "left").select(
@@ -102,10 +104,11 @@ def rating_stabilization(stats: DataFrame) -> DataFrame:
         cond = (n >= lo) if hi is None else n.between(lo, hi)
         label = F.when(cond, name) if label is None else label.when(cond, name)
     a = F.col("avg_rating")
-    agg = stats.groupBy(label.alias("bracket")).agg(
-        F.count(F.lit(1)).alias("products"), F.avg(a).alias("mean_rating"), F.median(a).alias("median_rating"),
-        F.percentile(a, 0.75).alias("p75_rating"), (F.avg((a == 5.0).cast("double")) * 100.0).alias("pct_perfect"),
-    )
+    rows = stats.select(label.alias("bracket"), "avg_rating")
+    cuts = exact_percentiles(rows, ["avg_rating"], [0.5, 0.75], by=["bracket"])
+    agg = rows.groupBy("bracket").agg(
+        F.count(F.lit(1)).alias("products"), F.avg(a).alias("mean_rating"), (F.avg((a == 5.0).cast("double")) * 100.0).alias("pct_perfect"),
+    ).join(cuts, "bracket", "left").select("*", F.col("avg_rating")[0].alias("median_rating"), F.col("avg_rating")[1].alias("p75_rating"))
     total = stats.agg(F.count(F.lit(1))).scalar()
     brackets = bucket_table(stats.sparkSession, [b[0] for b in BRACKETS], "bracket", "bracket_order")
     return brackets.join(agg, "bracket", "left").select(
@@ -119,7 +122,7 @@ def tier_labels(stats: DataFrame) -> DataFrame:
     """High Engagement (>=10 reviews, mean >= 4.0), Niche (3-9 reviews, mean >= that band's p75) or Unsuccessful."""
     n = F.col("review_count_90d")
     a = F.col("avg_rating")
-    niche_cut = stats.filter(n.between(3, 9)).agg(F.percentile("avg_rating", 0.75)).scalar()
+    niche_cut = exact_percentiles(stats.filter(n.between(3, 9)), ["avg_rating"], [0.75]).select(F.col("avg_rating")[0]).scalar()
     label = (
         F.when((n >= 10) & (a >= 4.0), "High Engagement")
         .when(n.between(3, 9) & F.coalesce(a >= niche_cut, F.lit(False)), "Niche")
@@ -207,8 +210,7 @@ def product_table(stats: DataFrame, sentiment: DataFrame, meta: DataFrame, top_s
     for p in parts:
         t = t.join(p, "asin", "left")
     t = t.join(sentiment, "asin", "left")
-    med_rating = stats.agg(F.median("std_rating")).scalar()
-    med_sent = sentiment.agg(F.median("std_sentiment")).scalar()
+    med_rating, med_sent = (exact_percentiles(df, [c], [0.5]).select(F.col(c)[0]).scalar() for df, c in ((stats, "std_rating"), (sentiment, "std_sentiment")))
     t = (
         t.withColumn("std_rating", F.coalesce("std_rating", med_rating))
         .withColumn("std_sentiment", F.coalesce("std_sentiment", med_sent))

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlysignal.operators.ranking import average_ranks, cumulative_by_value
+from earlysignal.operators.ranking import average_ranks, cumulative_by_value, exact_percentiles
 
 
 def guarded_corr(x: str | Column, y: str | Column) -> Column:
@@ -27,14 +27,26 @@ def with_average_ranks(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     return df.join(ranks, value, "left")
 
 
+def _weighted_corr(pairs: DataFrame, x: str, y: str, weight: str) -> Column:
+    """Pearson correlation of a column pair whose rows stand for ``weight`` rows each, as a scalar subquery."""
+    w = F.col(weight)
+    mean_x, mean_y = (pairs.agg(F.sum(w * F.col(c)) / F.sum(w)).scalar() for c in (x, y))
+    dx, dy = F.col(x) - mean_x, F.col(y) - mean_y
+    sums = pairs.select((w * dx * dy).alias("xy"), (w * dx * dx).alias("xx"), (w * dy * dy).alias("yy"))
+    xy, xx, yy = (F.sum(c) for c in ("xy", "xx", "yy"))
+    return sums.agg(F.when((xx > 0) & (yy > 0), xy / F.sqrt(xx) / F.sqrt(yy))).scalar()
+
+
 def spearman_pearson(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One row: n, Spearman (Pearson of tie-averaged ranks) and Pearson of x and y."""
-    pairs = df.select(x, y).filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    ranked = with_average_ranks(with_average_ranks(pairs, x, "_rx"), y, "_ry")
-    return ranked.agg(
-        F.count(F.lit(1)).alias("n"),
-        guarded_corr("_rx", "_ry").alias("spearman"),
-        guarded_corr(x, y).alias("pearson"),
+    """One row: n, Spearman (Pearson of tie-averaged ranks) and Pearson of x and y.
+
+    Rows are grouped to distinct pairs first, so a value that most rows share is joined to its rank once per pair.
+    """
+    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(F.count("*").alias("_n"))
+    for c, rank in ((x, "_rx"), (y, "_ry")):
+        pairs = pairs.join(average_ranks(pairs, c, rank, weight="_n"), c)
+    return pairs.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n")).select(
+        "n", _weighted_corr(pairs, "_rx", "_ry", "_n").alias("spearman"), _weighted_corr(pairs, x, y, "_n").alias("pearson")
     )
 
 
@@ -69,8 +81,8 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
         F.sum("_ranksum1").alias("r1"), F.sum("_tie").cast("double").alias("tie"),
         F.sum("_n").cast("double").alias("n"), F.sum("_n1").cast("double").alias("n1"),
     )
-    median_1 = data.agg(F.median(F.when(F.col("_g") == 1, F.col(value)))).scalar()
-    median_0 = data.agg(F.median(F.when(F.col("_g") == 0, F.col(value)))).scalar()
+    medians = exact_percentiles(data, [value], [0.5], by=["_g"])
+    median_1, median_0 = (medians.filter(F.col("_g") == g).select(F.col(value)[0]).scalar() for g in (1, 0))
     n1 = F.col("n1")
     n0 = F.col("n") - n1
     u = F.col("r1") - n1 * (n1 + 1) / 2.0
@@ -99,14 +111,13 @@ def _erfc(x: Column) -> Column:
 
 def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     """Per group: quartiles, 1.5 IQR whiskers (most extreme values inside the fences) and outliers."""
-    q = df.groupBy(group).agg(
-        F.count(value).alias("n"),
-        F.percentile(value, 0.25).alias("q1"),
-        F.percentile(value, 0.5).alias("median"),
-        F.percentile(value, 0.75).alias("q3"),
+    quartiles = exact_percentiles(df, [value], [0.25, 0.5, 0.75], by=[group])
+    q = df.groupBy(group).agg(F.count(value).alias("n")).join(quartiles, group, "left").select(
+        group, "n", *[F.col(value)[i].alias(c) for i, c in enumerate(["q1", "median", "q3"])]
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("lo_fence", F.col("q1") - 1.5 * F.col("iqr")).withColumn("hi_fence", F.col("q3") + 1.5 * F.col("iqr"))
-    j = df.select(group, value).join(q.select(group, "lo_fence", "hi_fence"), group)
+    # One row for each of a few groups, so that large groups need not be brought together.
+    j = df.select(group, value).join(F.broadcast(q.select(group, "lo_fence", "hi_fence")), group)
     inside = F.col(value).between(F.col("lo_fence"), F.col("hi_fence"))
     w = j.groupBy(group).agg(
         F.min(F.when(inside, F.col(value))).alias("whisker_lo"),

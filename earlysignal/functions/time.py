@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 def floor_div(c: Column | str, n: int) -> Column:
     """Exact integer floor division of a bigint column by a positive constant."""
     c = _col(c)
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
 
 
 def epoch_seconds(ms: Column | str) -> Column:
@@ -63,3 +63,13 @@ def utc_year_of_day(day: Column | str) -> Column:
 def elapsed_days(later_ms: Column | str, earlier_ms: Column | str) -> Column:
     """Whole elapsed 24-hour periods between two epoch-millisecond values."""
     return floor_div(_col(later_ms) - _col(earlier_ms), MS_PER_DAY)
+
+
+UNITS_PER_MS = {"us": 1_000, "ns": 1_000_000}
+
+
+def to_epoch_ms(value: Column | str, unit: str) -> Column:
+    """Epoch milliseconds of a whole number of seconds, milli-, micro- or nanoseconds (``s``, ``ms``, ``us``, ``ns``)."""
+    if unit == "ms":
+        return _col(value)
+    return _col(value) * MS_PER_SECOND if unit == "s" else floor_div(value, UNITS_PER_MS[unit])

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from earlysignal.config import RULES_28D
 from earlysignal.operators import curation as C
 from earlysignal.session import use_utc, work_dir
-from earlysignal.sources.parquet import read_merged, write_table
+from earlysignal.sources.parquet import read_merged, with_columns_of, write_table
+from earlysignal.sources.schemas import REVIEW_SCHEMA
 from earlysignal.sources.tables import load_meta, load_reviews, table_path
 
 
@@ -25,23 +26,20 @@ def curate(spark: SparkSession, reviews_path: str, meta_path: str, out_dir: str,
 
     The index is written first and read back, so the two filtered tables and the
     QC summary start from a materialized table instead of recomputing the
-    launch rollup. Returns the paths of the written tables.
+    launch rollup. Columns that the review table lacks count as null. Returns the paths of the written tables.
     """
     use_utc(spark)
-    reviews = read_merged(spark, reviews_path)
+    reviews = with_columns_of(read_merged(spark, reviews_path), REVIEW_SCHEMA)
     meta = spark.read.option("mergeSchema", "true").parquet(meta_path)
     paths = {name: os.path.join(out_dir, name) for name in ("product_index", "reviews_filtered", "meta_clean_filtered")}
 
-    gated = C.gated_profile(reviews)
-    write_table(C.index_columns(gated, extra=("launch_sec",)), paths["product_index"] + "_work")
-    work = spark.read.parquet(paths["product_index"] + "_work")
-    write_table(work.drop("launch_sec"), paths["product_index"])
-    kept = work.filter("keep_product").select(RULES_28D.key, "launch_sec")
+    write_table(C.product_index(reviews), paths["product_index"])
+    index = spark.read.parquet(paths["product_index"])
+    kept = index.filter("keep_product").select(RULES_28D.key, F.unix_seconds("launch_date").alias("launch_sec"))
     write_table(C.reviews_filtered(reviews, kept), paths["reviews_filtered"])
     write_table(C.meta_clean_filtered(meta, kept), paths["meta_clean_filtered"])
 
     if show_qc:
-        index = spark.read.parquet(paths["product_index"])
         curated = spark.read.parquet(paths["reviews_filtered"])
         C.curation_report(index, curated, meta, reviews).show(truncate=False)
         kept_idx = index.filter("keep_product")

@@ -25,6 +25,11 @@ def read_merged(spark: SparkSession, path: str, epoch_ms_columns: tuple[str, ...
     return df
 
 
+def with_columns_of(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Adds the columns of ``schema`` that ``df`` lacks, as nulls; older deliveries have fewer columns."""
+    return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in df.columns})
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
     """Writes a table as Snappy Parquet in parallel (no single-file coalesce)."""
     w = df.write.mode(mode).option("compression", "snappy")

@@ -145,3 +145,14 @@ def with_gates(profile: DataFrame, end_sec: Column, rules: CurationRules = RULES
         .withColumn("low_traction_flag", F.when(observable, F.lit(1) - traction))
         .withColumn("keep_product", F.col("eligible") & observable)
     )
+
+
+def open_launch(rules: CurationRules = RULES_28D, end_sec: Column | None = None) -> Column:
+    """True for families with enough early reviews whose early window is complete and whose outcome is still unknown.
+
+    ``end_sec`` asks the question as of an earlier end of the data.
+    """
+    end_day = seconds_to_day("dataset_end_sec" if end_sec is None else end_sec)
+    launch_day = seconds_to_day("launch_sec")
+    decided = F.col("launch_sec") <= (end_day - rules.horizon_days) * SECONDS_PER_DAY
+    return F.col("eligible") & ~decided & (launch_day <= end_day - rules.early_window_days)

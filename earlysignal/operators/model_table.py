@@ -45,8 +45,12 @@ FEATURE_COLUMNS = EARLY_COLUMNS + SENTIMENT_COLUMNS + LATER_BLOCKS
 
 def numeric_block(gated: DataFrame, rules: CurationRules = RULES_28D) -> DataFrame:
     """Gates, early, outcome, rating-trend, velocity and star-mix columns of kept families."""
-    kept = gated.filter("keep_product")
-    return kept.select(
+    return numeric_columns(gated.filter("keep_product"), rules)
+
+
+def numeric_columns(gated: DataFrame, rules: CurationRules = RULES_28D) -> DataFrame:
+    """The same columns for any families; outcomes mean nothing before the outcome window has passed."""
+    return gated.select(
         rules.key, *GATE_COLUMNS,
         F.col("e_n").alias("reviews_28d"),
         F.col("e_days").alias("active_days_28d"),
@@ -92,11 +96,11 @@ def sentiment_block(scored: DataFrame, key: str = "parent_asin") -> DataFrame:
     return sentiment_features(scored, key).join(trend, key)
 
 
-def model_table(gated: DataFrame, reviews: DataFrame, valence: Lookup, rules: CurationRules = RULES_28D) -> DataFrame:
-    """One row per kept family with the 48 model-table columns."""
-    kept = gated.filter("keep_product").select(rules.key, "launch_sec")
-    scored = score_reviews(early_reviews(reviews, kept, rules), valence)
+def model_table(gated: DataFrame, reviews: DataFrame, valence: Lookup, rules: CurationRules = RULES_28D, families: str | Column = "keep_product") -> DataFrame:
+    """One row per kept family, or per family that ``families`` is true for, with the 48 model-table columns."""
+    chosen = gated.filter(families)
+    scored = score_reviews(early_reviews(reviews, chosen.select(rules.key, "launch_sec"), rules), valence)
     sent = sentiment_block(scored, rules.key)
-    joined = numeric_block(gated, rules).join(sent, rules.key, "left")
+    joined = numeric_columns(chosen, rules).join(sent, rules.key, "left")
     fill = {"vader_trend_enough_reviews": 0, "vader_slope_28d": 0.0}
     return joined.fillna(fill).select(*MODEL_TABLE_COLUMNS)

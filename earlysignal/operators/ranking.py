@@ -78,6 +78,13 @@ def average_ranks(df: DataFrame, value: str, rank_col: str, parts: int | None =
     return c.select(value, (F.col("_n_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(rank_col))
 
 
+def numbered_by(df: DataFrame, value: str, tie: str, name: str) -> DataFrame:
+    """Adds the row number from 1 by ``value`` descending, ties by ``tie`` ascending; only rows of equal value share a task."""
+    earlier = cumulative_by_value(df, value, {"_n": F.lit(1)}, descending=True).select(value, "_n_before")
+    place = F.row_number().over(Window.partitionBy(value).orderBy(tie))
+    return df.join(earlier, value).withColumn(name, (F.col("_n_before") + place).cast("int")).drop("_n_before")
+
+
 #: Ranges that each column's distinct values are dealt to when a percentile is looked for.
 SELECTION_RANGES = 64
 

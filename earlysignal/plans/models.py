@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlysignal.functions.sentiment import lexicon_literal
+from earlysignal.functions.time import to_timestamp_seconds
 from earlysignal.operators import metrics as ME
 from earlysignal.operators import model_table as MT
 from earlysignal.operators import models as MO
 from earlysignal.operators import splits as SP
 from earlysignal.operators.curation import gated_profile
+from earlysignal.operators.launch import open_launch
+from earlysignal.operators.ranking import numbered_by
 from earlysignal.session import ensure_checkpoint_dir, use_utc
 from earlysignal.sources.tables import load_lexicon, load_reviews
 
@@ -135,6 +138,20 @@ def logistic_ranker(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return ranker.score(t.filter("split = 'test'"))
 
 
+def score_new_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks launches whose outcome is still open by their chance of success, learned from all families with a known one."""
+    use_utc(spark)
+    reviews, lex = load_reviews(spark, data_dir), lexicon_literal(load_lexicon(spark, data_dir))
+    gated = gated_profile(reviews)
+    either = _materialize(MT.model_table(gated, reviews, lex, families=F.col("keep_product") | open_launch()))
+    matrix = MO.feature_matrix(either).join(either.select(KEY, "keep_product"), KEY)
+    ranker = MO.fit_logistic(matrix.filter("keep_product"), MO.feature_sets()["E_multimodal_no_helpful"])
+    scores = _materialize(ranker.score(matrix.filter("NOT keep_product")).select(KEY, "score"))
+    launches = gated.select(KEY, to_timestamp_seconds("launch_sec").alias("launch_date"), F.col("e_n").alias("reviews_28d"))
+    rows = numbered_by(scores, "score", KEY, "rank").join(launches, KEY).join(either.select(KEY, "avg_rating_28d"), KEY)
+    return rows.select(KEY, "launch_date", "reviews_28d", "avg_rating_28d", "score", "rank")
+
+
 def _boosted(spark: SparkSession, data_dir: str, preset: str, seed: int = SEED, stops_early: bool = True) -> DataFrame:
     t = _split_matrix(spark, data_dir, seed)
     cols = MO.feature_sets()["D_multimodal"]

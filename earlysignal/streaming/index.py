@@ -1,14 +1,12 @@
-"""Keeping the product index and early features current as reviews stream in.
-
-State is the family-day rollup (one row per family and UTC day), stored as
-versioned Parquet tables under a state folder. Each micro-batch rolls up its
-own reviews, merges them into the previous rollup and recomputes the gated
-family profile from it, so a late review that moves a family's launch
-earlier, or a newer review that moves the dataset end, re-anchors every
-affected family. Outputs of batch ``b`` are written to ``v=b`` folders with
-overwrite, so a batch replayed after a restart rewrites the same version
-and the query checkpoint guarantees each batch is committed once. Readers
-take the newest complete version.
+"""Keeping the product index, early features and launch scores current as reviews stream in.
+
+State is two tables: the family-day rollup (one row per family and UTC day) and the family
+profiles that follow from it. Both are dealt to buckets by a hash of the family. A micro-batch
+rewrites only the buckets of its own families, so a late review that moves a launch earlier
+re-anchors that family alone. The end of the data moves the gates of every family; these are
+applied when a table is read. Batch ``b`` writes its buckets to ``batch=b`` folders and then a
+catalogue that names the current batch of every bucket. A batch replayed after a restart starts
+from the catalogue before it and writes the same folders again.
 """
 
 from __future__ import annotations
@@ -17,13 +15,15 @@ import os
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earlysignal.config import RULES_28D
 from earlysignal.operators import features as FE
 from earlysignal.operators.curation import index_columns
-from earlysignal.operators.launch import family_days, merge_days, profile_from_days, with_gates
+from earlysignal.operators.launch import family_days, merge_days, open_launch, profile_from_days, with_gates
+from earlysignal.operators.model_table import numeric_columns
+from earlysignal.operators.models import FittedRanker
 from earlysignal.sources.schemas import REVIEW_SCHEMA
 from earlysignal.streaming.ingest import ANY_FILE_AGE
 
@@ -57,24 +57,57 @@ def latest(spark: SparkSession, table_dir: str, before: int | None = None) -> Da
     return spark.read.parquet(os.path.join(table_dir, f"v={vs[-1]}"))
 
 
-def _write_version(df: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
-    path = os.path.join(table_dir, f"v={batch_id}")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+#: Parts that families are dealt to. A state folder must keep the number it began with.
+BUCKETS = 64
 
 
-def update_state(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
-    """Merges one micro-batch into the rollup state and writes the new index and early features."""
+def _bucket(buckets: int, key: str = RULES_28D.key) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _catalogue(spark: SparkSession, state_dir: str, before: int | None = None) -> list[Row]:
+    """The current batch and latest review second of each bucket, at most one row per bucket."""
+    found = latest(spark, os.path.join(state_dir, "catalogue"), before)
+    return found.collect() if found is not None else []
+
+
+def _read_buckets(spark: SparkSession, state_dir: str, table: str, rows: list[Row]) -> DataFrame:
+    days = family_days(spark.createDataFrame([], REVIEW_SCHEMA))
+    schema = (days if table == "days" else profile_from_days(days)).schema
+    if not rows:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(state_dir, table, f"batch={r.batch}", f"bucket={r.bucket}") for r in rows])
+
+
+def update_state(batch: DataFrame, batch_id: int, state_dir: str, buckets: int = BUCKETS) -> None:
+    """Merges one micro-batch into the buckets of its families; all others stay as they are."""
     spark = batch.sparkSession
-    new_days = family_days(batch)
-    prev = latest(spark, os.path.join(state_dir, "rollup"), before=batch_id)
-    merged = merge_days(new_days if prev is None else prev.unionByName(new_days))
-    days = _write_version(merged, os.path.join(state_dir, "rollup"), batch_id)
-    end_sec = days.agg(F.max("last_sec")).scalar()
-    gated = with_gates(profile_from_days(days), end_sec)
-    _write_version(index_columns(gated), os.path.join(state_dir, "product_index"), batch_id)
-    _write_version(FE.early_features(gated.filter("keep_product")), os.path.join(state_dir, "early_features"), batch_id)
-    return gated
+    new_days = family_days(batch).persist()
+    touched = {r.bucket: r.last_sec for r in new_days.groupBy(_bucket(buckets).alias("bucket")).agg(F.max("last_sec").alias("last_sec")).collect()}
+    before = _catalogue(spark, state_dir, batch_id)
+    merged = merge_days(_read_buckets(spark, state_dir, "days", [r for r in before if r.bucket in touched]).unionByName(new_days))
+
+    def write(df: DataFrame, table: str) -> None:
+        rows = df.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(state_dir, table, f"batch={batch_id}"))
+
+    if touched:
+        write(merged, "days")
+        written = [Row(bucket=b, batch=batch_id) for b in touched]
+        write(profile_from_days(_read_buckets(spark, state_dir, "days", written)), "families")
+    new_days.unpersist()
+    last = {r.bucket: r.last_sec for r in before}
+    rows = [(r.bucket, r.batch, r.last_sec) for r in before if r.bucket not in touched]
+    rows += [(b, batch_id, max(sec, last.get(b, sec))) for b, sec in touched.items()]
+    catalogue = spark.createDataFrame(rows, "bucket int, batch long, last_sec long").coalesce(1)
+    catalogue.write.mode("overwrite").parquet(os.path.join(state_dir, "catalogue", f"v={batch_id}"))
+
+
+def current_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All family profiles with the gates that hold at the latest review seen."""
+    rows = _catalogue(spark, state_dir)
+    end = max((r.last_sec for r in rows), default=None)
+    return with_gates(_read_buckets(spark, state_dir, "families", rows), F.lit(end).cast("long"))
 
 
 def run_review_stream(
@@ -84,13 +117,13 @@ def run_review_stream(
     checkpoint: str,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = 1,
-    on_batch: Callable[[DataFrame, int, DataFrame], None] | None = None,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
     timeout_s: float | None = None,
 ) -> None:
     """Processes every review file not yet seen in ``source_dir``, then stops.
 
-    ``on_batch(batch, batch_id, gated_profile)`` runs after the state update,
-    for example to re-score changed families.
+    ``on_batch(batch, batch_id)`` runs after the state update, for example to
+    re-score changed families.
     """
     reader = spark.readStream.schema(REVIEW_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
@@ -98,9 +131,9 @@ def run_review_stream(
     stream = reader.format(file_format).load(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        gated = update_state(batch, batch_id, state_dir)
+        update_state(batch, batch_id, state_dir)
         if on_batch is not None:
-            on_batch(batch, batch_id, gated)
+            on_batch(batch, batch_id)
 
     q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination(timeout_s)
@@ -109,36 +142,35 @@ def run_review_stream(
 
 
 def current_index(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest(spark, os.path.join(state_dir, "product_index"))
+    return index_columns(current_profiles(spark, state_dir))
 
 
 def current_early_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest(spark, os.path.join(state_dir, "early_features"))
+    return FE.early_features(current_profiles(spark, state_dir).filter("keep_product"))
 
 
-def rescoring_handler(ranker, state_dir: str, key: str = RULES_28D.key):
-    """A batch callback that re-scores kept families whose early window the batch touched.
+def rescoring_handler(ranker: FittedRanker, state_dir: str, key: str = RULES_28D.key) -> Callable[[DataFrame, int], None]:
+    """A batch callback that scores new launches: those the batch touched, and those whose first four weeks it completed.
 
-    Scores go to ``scores/batch=<id>``; the current score of a family is its
-    row from the newest batch that scored it.
+    Scores go to ``scores/batch=<id>``; the current score of a launch is its row from the newest batch that scored it.
     """
-    from earlysignal.operators.model_table import numeric_block
 
-    def on_batch(batch: DataFrame, batch_id: int, gated: DataFrame) -> None:
-        touched = batch.select(key).distinct()
-        changed = numeric_block(gated).join(touched, key, "left_semi")
-        scored = ranker.score(changed).withColumn("batch_id", F.lit(batch_id))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        end_before = max((r.last_sec for r in _catalogue(spark, state_dir, batch_id)), default=None)
+        launches = current_profiles(spark, state_dir).filter(open_launch())
+        completed = F.coalesce(~open_launch(end_sec=F.lit(end_before).cast("long")), F.lit(True))
+        touched = batch.select(key).distinct().withColumn("_touched", F.lit(True))
+        changed = launches.join(touched, key, "left").filter(F.col("_touched") | completed)
+        scored = ranker.score(numeric_columns(changed)).select(key, "score", "prediction")
         scored.write.mode("overwrite").parquet(os.path.join(state_dir, "scores", f"batch={batch_id}"))
 
     return on_batch
 
 
 def current_scores(spark: SparkSession, state_dir: str, key: str = RULES_28D.key) -> DataFrame:
-    """Latest score of each family that is kept in the newest index version."""
-    s = spark.read.parquet(os.path.join(state_dir, "scores"))
-    latest_row = F.max_by(F.struct("score", "prediction", "success_label"), F.col("batch_id"))
-    scores = s.groupBy(key).agg(latest_row.alias("_r"), F.max("batch_id").alias("batch_id")).select(
-        key, "_r.score", "_r.prediction", "_r.success_label", "batch_id"
-    )
-    kept = current_index(spark, state_dir).filter("keep_product").select(key)
-    return scores.join(kept, key, "left_semi")
+    """Latest score of each launch whose outcome is still open."""
+    scores = spark.read.parquet(os.path.join(state_dir, "scores"))
+    newest = scores.groupBy(key).agg(F.max_by(F.struct("score", "prediction"), "batch").alias("_r"), F.max("batch").alias("batch_id"))
+    still_open = current_profiles(spark, state_dir).filter(open_launch()).select(key)
+    return newest.select(key, "_r.*", "batch_id").join(still_open, key, "left_semi")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlysignal.functions.sentiment import lexicon_literal
 from earlysignal.operators import market as M
-from earlysignal.session import use_utc
+from earlysignal.operators.catalogue import CatalogueLevels, catalogue_block, wide_block
+from earlysignal.session import use_utc, work_dir
 from earlysignal.sources.tables import load_lexicon, load_meta, load_reviews
 
 
@@ -75,3 +76,14 @@ def product_table_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon_literal(load_lexicon(spark, data_dir))
     stats = M.variant_window_stats(win)
     return M.product_table(stats, M.sentiment_features(win, lex), load_meta(spark, data_dir))
+
+
+def catalogue_features_90d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime ratings, category and store indicators per variant; the fitted levels and the wide table are written beside it."""
+    meta, out = load_meta(spark, data_dir), work_dir(spark, "catalogue_features")
+    CatalogueLevels.fit(meta).table(spark).write.parquet(f"{out}/levels")
+    levels = CatalogueLevels.from_table(spark.read.parquet(f"{out}/levels"))
+    catalogue_block(_stats(spark, data_dir), meta, levels).write.parquet(f"{out}/block")
+    block = spark.read.parquet(f"{out}/block")
+    wide_block(block, levels).write.parquet(f"{out}/wide")
+    return block

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlysignal.functions.sentiment import lexicon_literal
-from earlysignal.functions.time import to_timestamp_seconds
+from earlysignal.functions.time import seconds_to_day, to_timestamp_seconds, utc_year_of_day
+from earlysignal.operators import backtest as BT
+from earlysignal.operators import catalogue as CA
 from earlysignal.operators import metrics as ME
 from earlysignal.operators import model_table as MT
 from earlysignal.operators import models as MO
@@ -20,7 +22,7 @@ from earlysignal.operators.curation import gated_profile
 from earlysignal.operators.launch import open_launch
 from earlysignal.operators.ranking import numbered_by
 from earlysignal.session import ensure_checkpoint_dir, use_utc
-from earlysignal.sources.tables import load_lexicon, load_reviews
+from earlysignal.sources.tables import load_lexicon, load_meta, load_reviews
 
 KEY = "parent_asin"
 LABEL = "success_label"
@@ -138,6 +140,24 @@ def logistic_ranker(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return ranker.score(t.filter("split = 'test'"))
 
 
+def metadata_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept family, catalogue features that were known at launch."""
+    use_utc(spark)
+    return CA.metadata_features(gated_profile(load_reviews(spark, data_dir)).filter("keep_product"), load_meta(spark, data_dir))
+
+
+def launch_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each launch year, how a ranker would have done that knew only outcomes of the years before, without and with catalogue features."""
+    use_utc(spark)
+    reviews = load_reviews(spark, data_dir)
+    gated = gated_profile(reviews)
+    table = MT.model_table(gated, reviews, lexicon_literal(load_lexicon(spark, data_dir)))
+    days = gated.select(KEY, seconds_to_day("launch_sec").alias("launch_day"))
+    pages = CA.page_attributes(table, load_meta(spark, data_dir))
+    rows = _materialize(MO.feature_matrix(table).join(days, KEY).join(pages, KEY).withColumn("launch_year", utc_year_of_day("launch_day")))
+    return BT.launch_year_backtest(rows, MO.feature_sets()["E_multimodal_no_helpful"], _materialize)
+
+
 def score_new_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks launches whose outcome is still open by their chance of success, learned from all families with a known one."""
     use_utc(spark)

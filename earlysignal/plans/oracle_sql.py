@@ -199,6 +199,56 @@ SELECT asin,
 FROM w GROUP BY asin
 """
 
+# Days are matched one by one instead of by window frames.
+PRODUCT_HEALTH_SQL = """
+WITH r AS (SELECT parent_asin, "timestamp" // 86400000 AS day, rating FROM reviews),
+days AS (SELECT DISTINCT parent_asin, day FROM r),
+j AS (SELECT d.parent_asin, d.day, r.rating, d.day - r.day < 28 AS current
+      FROM days d JOIN r ON r.parent_asin = d.parent_asin AND r.day BETWEEN d.day - 55 AND d.day)
+SELECT parent_asin, DATE '1970-01-01' + CAST(day AS INTEGER) AS day,
+       count(*) FILTER (WHERE current) AS reviews,
+       avg(rating) FILTER (WHERE current) AS avg_rating,
+       count(*) FILTER (WHERE current AND rating <= 2) / (count(*) FILTER (WHERE current))::DOUBLE AS low_star_share,
+       count(*) FILTER (WHERE NOT current) AS previous_reviews,
+       avg(rating) FILTER (WHERE NOT current) AS previous_avg_rating,
+       avg(rating) FILTER (WHERE current) - avg(rating) FILTER (WHERE NOT current) AS rating_change
+FROM j GROUP BY parent_asin, day
+"""
+
+METADATA_FEATURES_SQL = KEPT_FAMILIES_CTE + """
+, page AS (SELECT DISTINCT ON (parent_asin) * FROM product_meta),
+named AS (
+  SELECT k.parent_asin, p.price, p.price IS NOT NULL AS price_available,
+         coalesce(nullif(lower(trim(p.store)), ''), 'unknown') AS store,
+         coalesce(nullif(lower(trim(p.details['Brand'])), ''), 'unknown') AS brand,
+         coalesce(len(p.features), 0) AS feature_count,
+         coalesce(length(array_to_string(p.description, '')), 0) AS description_length
+  FROM kept k LEFT JOIN page p USING (parent_asin)
+),
+stores AS (SELECT store FROM named WHERE store <> 'unknown' GROUP BY store ORDER BY count(*) DESC, store LIMIT 25),
+brands AS (SELECT brand FROM named WHERE brand <> 'unknown' GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 25)
+SELECT parent_asin, price, price_available,
+       CASE WHEN store = 'unknown' OR store IN (FROM stores) THEN store ELSE 'other' END AS store_group,
+       CASE WHEN brand = 'unknown' OR brand IN (FROM brands) THEN brand ELSE 'other' END AS brand_group,
+       CAST(feature_count AS INTEGER) AS feature_count, CAST(description_length AS INTEGER) AS description_length
+FROM named
+"""
+
+CATALOGUE_FEATURES_90D_SQL = """
+WITH first_review AS (
+  SELECT asin, min("timestamp") AS launch, min_by(parent_asin, ("timestamp", parent_asin)) AS parent_asin FROM reviews GROUP BY asin
+), page AS (SELECT DISTINCT ON (parent_asin) * FROM product_meta),
+categories AS (SELECT coalesce(list(DISTINCT main_category ORDER BY main_category), []) AS names FROM product_meta WHERE main_category IS NOT NULL),
+top AS (SELECT store, count(*) AS n FROM product_meta WHERE store IS NOT NULL GROUP BY store ORDER BY n DESC, store LIMIT 25),
+stores AS (SELECT coalesce(list(store ORDER BY n DESC, store), []) AS names FROM top WHERE store <> 'Unknown')
+SELECT f.asin, f.parent_asin, p.average_rating AS lifetime_avg_rating, p.rating_number AS total_no_ratings,
+       CASE WHEN p.parent_asin IS NOT NULL THEN list_transform(c.names, lambda x: CAST(coalesce(x = p.main_category, false) AS INTEGER)) END AS category_indicators,
+       CASE WHEN p.parent_asin IS NOT NULL THEN list_append(list_transform(s.names, lambda x: CAST(coalesce(x = p.store, false) AS INTEGER)),
+            CAST(NOT coalesce(list_contains(s.names, p.store), false) AS INTEGER)) END AS store_indicators
+FROM first_review f CROSS JOIN categories c CROSS JOIN stores s LEFT JOIN page p USING (parent_asin)
+WHERE year(make_timestamp(f.launch * 1000)) >= 2013
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -217,4 +267,7 @@ def oracle_queries() -> dict[str, str]:
         "rating_by_verified": RATING_BY_VERIFIED_SQL,
         "review_meta_key_overlap": REVIEW_META_KEY_OVERLAP_SQL,
         "velocity_90d": VELOCITY_90D_SQL,
+        "product_health": PRODUCT_HEALTH_SQL,
+        "metadata_features": METADATA_FEATURES_SQL,
+        "catalogue_features_90d": CATALOGUE_FEATURES_90D_SQL,
     }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlysignal.operators import cohorts as CO
+from earlysignal.operators import health
 from earlysignal.operators import profile as PR
 from earlysignal.operators.curation import gated_profile, index_columns
 from earlysignal.operators.launch import dataset_end_seconds, family_profile
@@ -203,3 +204,8 @@ def review_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int =
     cur = _curated_with_age(spark, data_dir)
     pop = cur.filter(F.col("day_from_launch").between(0, 27)).drop("age")
     return CO.review_sample(pop, n, seed)
+
+
+def product_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling four-week volume and rating of every product, compared with the four weeks before."""
+    return health.product_health(load_reviews(spark, data_dir))

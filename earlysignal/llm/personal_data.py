@@ -1,10 +1,11 @@
 """Personal data and credentials in whole texts.
 
 Fixed patterns with checks find e-mail addresses, IP addresses, payment cards and
-phone numbers. A semi-Markov conditional random field adds credentials, whose form
-varies: every candidate segment is scored as a whole, by its make-up and by the
-words before it, and dynamic programming over segment ends picks the best set of
-disjoint segments together with their types. Pattern matches are always part of it.
+international phone numbers. A semi-Markov conditional random field adds credentials and
+national phone numbers, whose forms vary: every candidate segment is scored as a whole for
+each type, by its make-up and by the words before it, and dynamic programming over segment
+ends picks the best set of disjoint segments together with their types. Pattern matches are
+always part of it.
 """
 
 from __future__ import annotations
@@ -22,16 +23,25 @@ from pyspark.sql import functions as F
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "secret"]
-#: No segment is longer.
-MAX_SEGMENT = 256
+#: The types that the field tells apart, as numbers in ``KINDS``.
+LEARNED = [KINDS.index("phone"), KINDS.index("secret")]
 
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_DIGIT = re.compile("[0-9]")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _RUN = re.compile(r"[A-Za-z0-9_+/=-]{8,}+")
+_GROUPS = re.compile(r"(?<![\w+.,/-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,5}(?:[ ./-][0-9]{2,5}){0,3}+(?![\w/:-])")
 _CUE = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth)\W{0,4}$")
+_CALL = re.compile(r"(?i)(?:phone|telephone|tel|mobile|cell|fax|call|dial)\W{0,4}$")
+_YEAR = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")
+_HASHED = re.compile(r"(?i)(?:commit|revision|sha-?[0-9]*|md5|checksum|digest|hash)\W{0,4}$")
+#: A text without a match holds no candidate and no pattern match.
+_WORTH_READING = "[0-9@]|(?i:pass|pwd|secret|token|key|credential|auth)"
+#: Characters before a segment that are searched for cues.
+_BEFORE = 20
 
 Span = tuple[int, int, int]  # start, end, kind
 
@@ -54,7 +64,7 @@ def base_spans(text: str) -> list[Span]:
             end = host.end()
             found.append((start, end, 0))
         at = text.find("@", max(at + 1, end))
-    found += [(m.start(), m.end(), 1) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), m.end(), 1) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -64,7 +74,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def segment_features(before: str, segment: str) -> np.ndarray:
-    """What a segment looks like as a whole, and whether a word before it announces a credential."""
+    """What a segment looks like as a whole, and whether a word before it announces a credential or a phone number."""
     n = len(segment)
     digits = sum(c.isdigit() for c in segment)
     lower = sum(c.islower() for c in segment)
@@ -84,20 +94,34 @@ def segment_features(before: str, segment: str) -> np.ndarray:
             bool(_CUE.search(before)),
             len(set(segment)) / min(n, 24),
             "=" in segment.rstrip("=") or bool(re.search("[_/+-]", segment)),
+            bool(_CALL.search(before)),
+            segment[0] == "(",
+            digits in (10, 11),
+            bool(_YEAR.search(segment)),
+            bool(_HASHED.search(before)),
         ],
         float,
     )
 
 
+def typed_features(before: str, segment: str) -> np.ndarray:
+    """A row for each learned type: the segment's features in the columns of that type."""
+    return np.kron(np.eye(len(LEARNED)), segment_features(before, segment))
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Segments that may be credentials: runs of key characters, whole and after each ``=`` inside, with a digit or a cue."""
-    found = []
+    """Segments that may be credentials or phone numbers.
+
+    These are runs of key characters with a digit or a cue, whole and cut at each ``=`` inside, and groups of digits. Their
+    total length is in proportion to the text, whatever it holds.
+    """
+    found = [m.span() for m in _GROUPS.finditer(text)]
     for m in _RUN.finditer(text):
-        starts = [m.start(), *(m.start() + e.end() for e in re.finditer("=(?=[^=])", m[0]))]
-        for start in starts:
-            segment = text[start : m.end()]
-            if 8 <= len(segment) <= MAX_SEGMENT and (any(c.isdigit() for c in segment) or _CUE.search(text[max(0, start - 20) : start])):
-                found.append((start, m.end()))
+        cuts = [m.start() + e.end() for e in re.finditer("=(?=[^=])", m[0])]
+        parts = [*zip([m.start(), *cuts], [*(c - 1 for c in cuts), m.end()])] + [m.span()] * bool(cuts)
+        for start, end in parts:
+            if end - start >= 8 and (_DIGIT.search(text, start, end) or _CUE.search(text[max(0, start - _BEFORE) : start])):
+                found.append((start, end))
     return found
 
 
@@ -118,19 +142,20 @@ def best_segments(scored: list[tuple[int, int, int, float]]) -> list[Span]:
     return chosen[::-1]
 
 
-def fit_weights(examples: list[tuple[str, tuple[int, int] | None]], steps: int = 150, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray:
-    """Maximum-likelihood weights from texts with at most one credential each.
+def fit_weights(examples: list[tuple[str, Span | None]], steps: int = 150, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray:
+    """Maximum-likelihood weights from texts with at most one learned span each.
 
-    The likelihood is that of the right segmentation among all segmentations of the
-    text; a forward pass sums over them.
+    The likelihood is that of the right segmentation and types among all segmentations
+    of the text; a forward pass sums over them.
     """
     cases = []
     for text, truth in examples:
         spans = sorted(candidates(text), key=lambda s: (s[1], s[0]))
         if spans:
-            features = np.stack([segment_features(text[max(0, a - 20) : a], text[a:b]) for a, b in spans])
-            overlap = np.array([[a[0] < b[1] and b[0] < a[1] for b in spans] for a in spans])
-            cases.append((features, overlap, np.array([s == truth for s in spans], float)))
+            features = np.concatenate([typed_features(text[max(0, a - _BEFORE) : a], text[a:b]) for a, b in spans])
+            typed = [(a, b, kind) for a, b in spans for kind in LEARNED]
+            overlap = np.array([[a[0] < b[1] and b[0] < a[1] for b in typed] for a in typed])
+            cases.append((features, overlap, np.array([s == truth for s in typed], float)))
     weights = np.zeros(cases[0][0].shape[1])
     for _ in range(steps):
         slope = -decay * weights
@@ -160,14 +185,14 @@ def _marginals(scores: np.ndarray, overlap: np.ndarray) -> np.ndarray:
 
 @functools.lru_cache(maxsize=1)
 def default_weights() -> np.ndarray:
-    """Weights fitted on made-up credentials of common forms and made-up look-alikes."""
+    """Weights fitted on made-up credentials and phone numbers of common forms and made-up look-alikes."""
     rng = np.random.default_rng(11)
 
     def draw(letters: str, n: int) -> str:
         return "".join(rng.choice(list(letters), n))
 
     low, up, num = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-    examples: list[tuple[str, tuple[int, int] | None]] = []
+    examples: list[tuple[str, Span | None]] = []
     for k in range(80):
         word = " ".join(draw(low, n) for n in rng.integers(2, 9, 3))
         secrets = [
@@ -177,28 +202,38 @@ def default_weights() -> np.ndarray:
         plain = [
             draw(low, int(rng.integers(8, 22))), draw(num, int(rng.integers(8, 20))), draw(low, 6) + "-" + draw(low, 7) + "-" + draw(num, 1), f"{rng.integers(1900, 2100)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}",
             draw(low, 5) + "_" + draw(low, 4) + draw(num, 2), draw(up, 9), draw(low, 9) + draw(num, 1), draw(num, 4) + "/" + draw(num, 4), "id=" + draw(num, 9),
+            f"{rng.integers(1900, 2100)}-{rng.integers(1900, 2100)}", f"{rng.integers(10, 31)}.{rng.integers(10, 13)}.{rng.integers(1900, 2100)}", "commit " + draw("0123456789abcdef", 40),
+            f"{draw(num, 2)}.{draw(num, 2)}-{draw(num, 2)}.{draw(num, 2)}", f"{draw(num, 2)}-{draw(num, 2)} {draw(num, 2)}", f"{rng.integers(1900, 2100)}-{rng.integers(10, 13)}-{rng.integers(10, 29)} {draw(num, 2)}",
+            "sha256: " + draw("0123456789abcdef", 64), draw(num, 3) + " " + draw(num, 3), draw(num, 4) + " " + draw(num, 4) + " " + draw(num, 4) + " " + draw(num, 4),
+        ]
+        phones = [
+            (" ", f"({draw(num, 3)}) {draw(num, 3)}-{draw(num, 4)}"), (" call ", f"{draw(num, 3)}-{draw(num, 3)}-{draw(num, 4)}"), (" ", f"{draw(num, 3)}.{draw(num, 3)}.{draw(num, 4)}"),
+            (" tel. ", f"0{draw(num, 2)} {draw(num, 4)} {draw(num, 4)}"), (" phone: ", f"0{draw(num, 3)}/{draw(num, 3)} {draw(num, 3)}"), (" ", f"{draw(num, 3)}-{draw(num, 3)}-{draw(num, 4)}"),
         ]
         lead, secret = secrets[k % len(secrets)]
         start = len(word + lead)
-        examples.append((word + lead + secret + '" ' + word, (start, start + len(secret))))
-        examples += [(f"{word} {plain[(k + j) % len(plain)]} {word}", None) for j in range(3)]
+        examples.append((word + lead + secret + '" ' + word, (start, start + len(secret), LEARNED[1])))
+        lead, phone = phones[k % len(phones)]
+        start = len(word + lead)
+        examples.append((word + lead + phone + " " + word, (start, start + len(phone), LEARNED[0])))
+        examples += [(f"{word} {plain[(5 * k + j) % len(plain)]} {word}", None) for j in range(5)]
     return fit_weights(examples)
 
 
 def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
-    """Pattern matches, and those together with the credentials that the field adds; both by kind, then start."""
+    """Pattern matches, and those together with those that the field adds; both by kind, then start."""
     base = base_spans(text)
     fixed = 1e6  # no sum of learned scores outweighs a pattern match
     scored = []
     for start, end in candidates(text):
-        score = float(segment_features(text[max(0, start - 20) : start], text[start:end]) @ weights)
-        if score > 0:
-            scored.append((start, end, len(KINDS) - 1, score))
-    added = []
+        scores = typed_features(text[max(0, start - _BEFORE) : start], text[start:end]) @ weights
+        scored += [(start, end, kind, float(score)) for kind, score in zip(LEARNED, scores) if score > 0]
+    added: list[Span] = []
     if scored:
-        added = [s for s in best_segments(scored + [(*s, fixed) for s in base]) if s[2] >= len(BASE_KINDS)]
+        taken = set(base)
+        added = [s for s in best_segments(scored + [(*s, fixed) for s in base]) if s not in taken]
         added = [s for s in added if not any(s[0] < b[1] and b[0] < s[1] for b in base)]
-    return base, base + added
+    return base, sorted(base + added, key=lambda s: (s[2], s[0]))
 
 
 def spell(spans: list[Span]) -> str:
@@ -213,7 +248,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Both are arrays of ``(kind, start, end)`` in code points, end exclusive, by kind
     in the order of ``KINDS`` and then start. ``base`` holds the pattern matches;
-    ``spans`` has the credentials too. Null and empty texts have none. Other columns
+    ``spans`` has the field's too. Null and empty texts have none. Other columns
     of ``docs`` are ignored.
     """
     weights = default_weights()
@@ -222,7 +257,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            at = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@=]|(?i:passw|secret|token|key)"), False).to_numpy(zero_copy_only=False))
+            at = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _WORTH_READING), False).to_numpy(zero_copy_only=False))
             base: list[list[dict]] = [[]] * batch.num_rows
             spans: list[list[dict]] = [[]] * batch.num_rows
             for row in at.tolist():

@@ -91,6 +91,21 @@ def test_personal_data_patterns_equal_plain_regular_expressions(spark):
     assert masked[2].startswith("[CARD] and 4111") and masked[len(rows)] is None
 
 
+def test_learned_types_and_long_runs(spark):
+    # Made-up numbers and credentials, and look-alikes that belong to nobody.
+    key = "aB3x" * 90
+    said = {
+        "call (555) 010-9999 now": [("phone", 5, 19)], "tel. 030 5550 1234": [("phone", 5, 18)], "pwd: correcthorsebattery": [("secret", 5, 24)],
+        f"token={key}": [("secret", 6, 366)], "0" * 5000 + ".1.1.1": [("ip", 0, 5006)], "commit 3f2a9b1c0d4e5f60718293a4b5c6d7e8f9012345": [],
+        "2023-10-12 14:00 and 1990-1995": [], "costs 12.50-13.50": [], "a=" * 5000: [], "import os": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(rows).collect()}
+    assert found == dict(enumerate(said.values()))
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(rows).collect()}
+    assert [masked[k] for k in range(5)] == ["call [PHONE] now", "tel. [PHONE]", "pwd: [SECRET]", "token=[SECRET]", "[IP]"]
+
+
 def test_best_segments_equal_exhaustive_choice():
     rng = np.random.default_rng(4)
     for _ in range(50):

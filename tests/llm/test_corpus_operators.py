@@ -281,15 +281,36 @@ def test_repeated_chunks_go_but_for_the_first(docs, texts, spark):
 
 
 def test_repeated_passages_go_from_first_to_last_line(spark):
-    # Made-up lines: passages of 2 to 6 lines, one with a blank line, and long single lines between lines of their own.
+    # Made-up lines: passages of 2 to 12 lines, one with a blank line, and long single lines between lines of their own.
     rng = np.random.default_rng(11)
-    passages = ["\n".join(" ".join(made_up_words(rng, 8)) for _ in range(n)) for n in (2, 3, 4, 5, 6) * 4]
-    passages += ["one heading\n\nand its text", " ".join(made_up_words(rng, 51)), "字" * 200]
-    short = " ".join(made_up_words(rng, 50))
+    passages = ["\n".join(" ".join(made_up_words(rng, 54 // n + 1)) for _ in range(n)) for n in (2, 3, 4, 6, 12) * 4]
+    passages += [f"a heading\n\nand {' '.join(made_up_words(rng, 50))}", " ".join(made_up_words(rng, 51)), "字" * 200]
+    short = " ".join(made_up_words(rng, 24)) + "\nimport os\n\nimport sys\n" + " ".join(made_up_words(rng, 21))
     rows = [(k * len(passages) + p, f"start {k} {p}\n{text}\nmiddle {k} {p}\n{short}\nend {k} {p}") for k in range(3) for p, text in enumerate(passages)]
+    # Lines put in before and inside a passage move its chunks, but not what they hold.
+    rows.append((900, f"new\n\nlines\n{passages[4]}\nnew\n{passages[9]}"))
     found = line_chunks.remove_repeated_chunks(spark.createDataFrame([*rows, (0, "another\ntext")], "doc_id long, text string")).collect()
-    want = {(d, t if d < len(passages) else t.replace(passages[d % len(passages)] + "\n", ""), int(d >= len(passages))) for d, t in rows}
-    assert {tuple(r) for r in found} == want | {(0, "another\ntext", 0)}
+    want = {(d, t if d < len(passages) else t.replace(passages[d % len(passages)] + "\n", ""), int(d >= len(passages))) for d, t in rows[:-1]}
+    assert {tuple(r) for r in found} == want | {(0, "another\ntext", 0), (900, "new\n\nlines\nnew", 2)}
+
+
+def test_the_first_of_overlapping_copies_stays_whole(spark):
+    line = " ".join(made_up_words(np.random.default_rng(12), 30))
+    rows = spark.createDataFrame([(1, "\n".join([line] * 6)), (2, f"{line}\n{line}\nx")], "doc_id long, text string")
+    assert [tuple(r) for r in line_chunks.remove_repeated_chunks(rows).orderBy("doc_id").collect()] == [(1, f"{line}\n{line}", 1), (2, "x", 1)]
+
+
+def test_pipeline_leaves_one_of_copies_in_many_lines_and_no_blank_text(spark):
+    """Exact and near copies go as documents; an excerpt and a shared passage go as passages."""
+    rng = np.random.default_rng(13)
+    texts = [[" ".join(made_up_words(rng, 15)) for _ in range(12)] for _ in range(4)]
+    near = [[*t[:11], f"another end {k}"] for k, t in enumerate(texts)]
+    excerpt, sharing = texts[0][:5], [*texts[1][:5], *[" ".join(made_up_words(rng, 15)) for _ in range(6)]]
+    rows = ["\n".join(t) for t in [*texts, *texts, *near, excerpt, sharing]]
+    docs = spark.createDataFrame([(k, t, "aa", "made up", len(t)) for k, t in enumerate(rows)], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {**dict(enumerate(rows[:4])), 13: "\n".join(sharing[5:])}
 
 
 def test_pipeline_keeps_one_of_rows_delivered_twice_and_rows_without_id(spark):

@@ -29,11 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes runs of lines that other documents repeat out of all but the first of them."""
+    """Takes passages that other documents repeat out of all but the first of them.
+
+    Whole copies stay for the next stage, which removes them as documents. Documents of which nothing is left go.
+    """
     # Rows without an id are told apart by their text.
     keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
-    cleaned = remove_repeated_chunks(keyed, "_key").withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    cleaned = remove_repeated_chunks(keyed, "_key", keep_copies=True).withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.filter(F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ sets) read a materialized table instead of recomputing features.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,14 +175,9 @@ def score_new_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(KEY, "launch_date", "reviews_28d", "avg_rating_28d", "score", "rank")
 
 
-def _boosted(spark: SparkSession, data_dir: str, preset: str, seed: int = SEED, stops_early: bool = True) -> DataFrame:
+def _boosted(spark: SparkSession, data_dir: str, preset: str, seed: int = SEED) -> DataFrame:
     t = _split_matrix(spark, data_dir, seed)
-    cols = MO.feature_sets()["D_multimodal"]
-    fit_rows = t.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
-    if stops_early:
-        ranker = MO.fit_boosted(fit_rows, cols, preset, validation_col="_val", seed=seed)
-    else:
-        ranker = MO.fit_boosted(t.filter("split = 'train'"), cols, preset, seed=seed)
+    ranker = MO.fit_boosted(t.filter("split = 'train'"), MO.feature_sets()["D_multimodal"], preset, seed=seed)
     return ranker.score(t.filter("split = 'test'"))
 
 
@@ -190,7 +188,7 @@ def boosted_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xgb_style_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second boosted-tree preset (1,000 trees, rate 0.05, depth 5, feature sample 0.8) scoring held-out families."""
-    return _boosted(spark, data_dir, "xgb", stops_early=False)
+    return _boosted(spark, data_dir, "xgb")
 
 
 def _metric_row(scored: DataFrame, **labels) -> DataFrame:
@@ -203,42 +201,40 @@ def _metric_row(scored: DataFrame, **labels) -> DataFrame:
     return out
 
 
-def ablation_study(spark: SparkSession, data_dir: str, seed: int = SEED, boost_rounds: int = 1000) -> DataFrame:
+#: Fits that run at once. Each tree is a chain of short jobs, so one fit alone leaves most cores idle.
+FITS_AT_ONCE = 8
+
+
+def _fit_and_measure(fits: list[tuple[DataFrame, list[str], str, int, dict]]) -> DataFrame:
+    """Test metrics of several rankers, a row each; a fit is its split rows, columns, model, seed and labels of its row."""
+
+    def run(fit: tuple[DataFrame, list[str], str, int, dict]) -> DataFrame:
+        rows, cols, model, seed, labels = fit
+        train = rows.filter("split = 'train'")
+        ranker = MO.fit_logistic(train, cols) if model == "logistic" else MO.fit_boosted(train, cols, model, seed=seed)
+        return _materialize(_metric_row(ranker.score(rows.filter("split = 'test'")), **labels))
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, fits))
+
+
+def ablation_study(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Five feature sets under three model types on one split, ranked by P@100 then P@500."""
     t = _split_matrix(spark, data_dir, seed)
-    sets = MO.feature_sets()
-    train = t.filter("split = 'train'")
-    fit_rows = t.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
-    test = t.filter("split = 'test'")
-    rows = None
-    for set_name, cols in sets.items():
-        fits = {
-            "logistic": MO.fit_logistic(train, cols),
-            "hgb": MO.fit_boosted(fit_rows, cols, "hgb", validation_col="_val", seed=seed, maxIter=boost_rounds),
-            "xgb": MO.fit_boosted(fit_rows, cols, "xgb", validation_col="_val", seed=seed, maxIter=boost_rounds),
-        }
-        for model_name, ranker in fits.items():
-            row = _materialize(_metric_row(ranker.score(test), feature_set=set_name, model=model_name, n_features=len(cols)))
-            rows = row if rows is None else rows.unionByName(row)
-    return rows.orderBy(F.col("100_p").desc(), F.col("500_p").desc())
-
-
-def seed_robustness(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4), boost_rounds: int = 1000) -> DataFrame:
+    fits = [
+        (t, cols, model, seed, dict(feature_set=name, model=model, n_features=len(cols)))
+        for name, cols in MO.feature_sets().items() for model in ("logistic", "hgb", "xgb")
+    ]
+    return _fit_and_measure(fits).orderBy(F.col("100_p").desc(), F.col("500_p").desc())
+
+
+def seed_robustness(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4)) -> DataFrame:
     """Each model type re-split and refitted on five seeds; mean and sample std of each test metric."""
     m = _matrix(spark, data_dir)
     cols = MO.feature_sets()["E_multimodal_no_helpful"]
-    rows = None
-    for seed in seeds:
-        t = _materialize(SP.stratified_split(m, KEY, LABEL, SPLIT_NAMES, SPLIT_FRACTIONS, seed))
-        fit_rows = t.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
-        fits = {
-            "logistic": MO.fit_logistic(t.filter("split = 'train'"), cols),
-            "hgb": MO.fit_boosted(fit_rows, cols, "hgb", validation_col="_val", seed=seed, maxIter=boost_rounds),
-            "xgb": MO.fit_boosted(fit_rows, cols, "xgb", validation_col="_val", seed=seed, maxIter=boost_rounds),
-        }
-        for model_name, ranker in fits.items():
-            row = _materialize(_metric_row(ranker.score(t.filter("split = 'test'")), seed=seed, model=model_name))
-            rows = row if rows is None else rows.unionByName(row)
+    models = {"logistic": "logistic", "hgb": "hgb_small", "xgb": "xgb_small"}
+    splits = {seed: _materialize(SP.stratified_split(m, KEY, LABEL, SPLIT_NAMES, SPLIT_FRACTIONS, seed)) for seed in seeds}
+    rows = _fit_and_measure([(t, cols, preset, seed, dict(seed=seed, model=name)) for seed, t in splits.items() for name, preset in models.items()])
     metrics = [c for c in rows.columns if c not in ("seed", "model", "n", "positives")]
     return rows.groupBy("model").agg(
         F.count(F.lit(1)).alias("seeds"),
@@ -267,8 +263,7 @@ def _stacked(spark: SparkSession, data_dir: str, seed: int = SEED):
     p = oof_text_scores(spark, data_dir, seed=seed).select(KEY, "p_text")
     x = t.join(p, KEY, "inner")
     cols = MO.tree_stack_columns() + ["p_text"]
-    fit_rows = x.filter("split != 'test'").withColumn("_val", F.col("split") == "validation")
-    ranker = MO.fit_boosted(fit_rows, cols, "xgb", validation_col="_val", seed=seed, featureSubsetStrategy="0.9")
+    ranker = MO.fit_boosted(x.filter("split != 'test'"), cols, "xgb", seed=seed, featureSubsetStrategy="0.9")
     return ranker, x.filter("split = 'test'"), cols
 
 

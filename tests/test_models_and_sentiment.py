@@ -1,8 +1,12 @@
 """Feature sets of the rankers, and star-against-text reports on hand-worked reviews."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from earlysignal.functions.sentiment import lexicon_literal
 from earlysignal.operators import model_table, models
 from earlysignal.operators import review_sentiment as RS
+from earlysignal.operators.models import BOOST_PRESETS, fit_boosted
 
 
 def test_feature_sets_never_hold_outcomes():
@@ -28,3 +32,11 @@ def test_mismatch_reads_whole_texts(spark):
     assert tails == {0}
     shares = {r.rating: (r.reviews, r.pct_negative, r.pct_neutral, r.pct_positive) for r in RS.polarity_by_rating(RS.score_reviews(reviews, lexicon, None)).collect()}
     assert shares == {1.0: (1, 0.0, 0.0, 100.0), 3.0: (1, 0.0, 100.0, 0.0), 5.0: (2, 50.0, 0.0, 50.0)}
+
+
+@pytest.mark.parametrize("preset, trees", [("hgb", 1000), ("xgb", 1000), ("hgb_small", 100), ("xgb_small", 800)])
+def test_all_trees_are_fitted(spark, preset, trees):
+    """Labels without a pattern, so that no tree after the first few helps."""
+    rows = spark.range(120).select(F.concat(F.lit("f"), "id").alias("parent_asin"), (F.crc32(F.col("id").cast("string").cast("binary")) % 2).alias("success_label"), F.rand(1).alias("x"))
+    assert BOOST_PRESETS[preset]["maxIter"] == trees
+    assert fit_boosted(rows, ["x"], preset, maxIter=12).model.getNumTrees == 12

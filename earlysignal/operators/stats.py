@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlysignal.operators.ranking import average_ranks, cumulative_by_value, exact_percentiles
+from earlysignal.session import evaluated
 
 
 def guarded_corr(x: str | Column, y: str | Column) -> Column:
@@ -27,26 +28,26 @@ def with_average_ranks(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     return df.join(ranks, value, "left")
 
 
-def _weighted_corr(pairs: DataFrame, x: str, y: str, weight: str) -> Column:
-    """Pearson correlation of a column pair whose rows stand for ``weight`` rows each, as a scalar subquery."""
-    w = F.col(weight)
-    mean_x, mean_y = (pairs.agg(F.sum(w * F.col(c)) / F.sum(w)).scalar() for c in (x, y))
-    dx, dy = F.col(x) - mean_x, F.col(y) - mean_y
-    sums = pairs.select((w * dx * dy).alias("xy"), (w * dx * dx).alias("xx"), (w * dy * dy).alias("yy"))
-    xy, xx, yy = (F.sum(c) for c in ("xy", "xx", "yy"))
-    return sums.agg(F.when((xx > 0) & (yy > 0), xy / F.sqrt(xx) / F.sqrt(yy))).scalar()
+def _weighted_corr(x: str, y: str, weight: str) -> Column:
+    """Pearson correlation aggregate over rows that stand for ``weight`` rows each."""
+    w, a, b = F.col(weight), F.col(x).cast("double"), F.col(y).cast("double")
+    n = F.sum(w)
+    xy, xx, yy = (F.sum(w * p * q) - F.sum(w * p) * F.sum(w * q) / n for p, q in ((a, b), (a, a), (b, b)))
+    return F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), xy / F.sqrt(xx) / F.sqrt(yy))
 
 
 def spearman_pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: n, Spearman (Pearson of tie-averaged ranks) and Pearson of x and y.
 
-    Rows are grouped to distinct pairs first, so a value that most rows share is joined to its rank once per pair.
+    Rows are grouped to distinct pairs first, and these are kept, so the input is read once and a value that most
+    rows share is joined to its rank once per pair.
     """
-    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(F.count("*").alias("_n"))
+    pairs = evaluated(df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(F.count("*").alias("_n")))
+    ranked = pairs
     for c, rank in ((x, "_rx"), (y, "_ry")):
-        pairs = pairs.join(average_ranks(pairs, c, rank, weight="_n"), c)
-    return pairs.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n")).select(
-        "n", _weighted_corr(pairs, "_rx", "_ry", "_n").alias("spearman"), _weighted_corr(pairs, x, y, "_n").alias("pearson")
+        ranked = ranked.join(average_ranks(pairs, c, rank, weight="_n"), c)
+    return ranked.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n"), _weighted_corr("_rx", "_ry", "_n").alias("spearman"), _weighted_corr(x, y, "_n").alias("pearson")
     )
 
 

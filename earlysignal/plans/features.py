@@ -18,7 +18,7 @@ from earlysignal.operators import model_table as MT
 from earlysignal.operators import review_sentiment as RS
 from earlysignal.operators.curation import gated_profile
 from earlysignal.operators.stats import box_stats, mann_whitney
-from earlysignal.session import use_utc
+from earlysignal.session import evaluated, use_utc
 from earlysignal.sources.tables import load_lexicon, load_reviews
 
 KEY = RULES_28D.key
@@ -118,12 +118,12 @@ def _family_sentiment_and_labels(spark: SparkSession, data_dir: str) -> DataFram
 
 def sentiment_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney test of early mean sentiment between successful and other kept families."""
-    return mann_whitney(_family_sentiment_and_labels(spark, data_dir), "vader_mean_28d", "success_label")
+    return mann_whitney(evaluated(_family_sentiment_and_labels(spark, data_dir)), "vader_mean_28d", "success_label")
 
 
 def sentiment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of early mean sentiment per success class."""
-    return box_stats(_family_sentiment_and_labels(spark, data_dir), "vader_mean_28d", "success_label")
+    return box_stats(evaluated(_family_sentiment_and_labels(spark, data_dir)), "vader_mean_28d", "success_label")
 
 
 def rule_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earlysignal.functions.sentiment import lexicon_literal
 from earlysignal.operators import market as M
 from earlysignal.operators.catalogue import CatalogueLevels, catalogue_block, wide_block
-from earlysignal.session import use_utc, work_dir
+from earlysignal.session import evaluated, use_utc, work_dir
 from earlysignal.sources.tables import load_lexicon, load_meta, load_reviews
 
 
@@ -74,8 +74,8 @@ def product_table_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = load_reviews(spark, data_dir)
     win = M.window_rows(reviews)
     lex = lexicon_literal(load_lexicon(spark, data_dir))
-    stats = M.variant_window_stats(win)
-    return M.product_table(stats, M.sentiment_features(win, lex), load_meta(spark, data_dir))
+    stats, sentiment = evaluated(M.variant_window_stats(win)), evaluated(M.sentiment_features(win, lex))
+    return M.product_table(stats, sentiment, load_meta(spark, data_dir))
 
 
 def catalogue_features_90d(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -39,6 +39,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def evaluated(df: DataFrame) -> DataFrame:
+    """``df`` evaluated once and kept in the shared checkpoint folder, for plans that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint folder."""
     root = checkpoint_root(spark)

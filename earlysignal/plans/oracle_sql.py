@@ -249,6 +249,32 @@ FROM first_review f CROSS JOIN categories c CROSS JOIN stores s LEFT JOIN page p
 WHERE year(make_timestamp(f.launch * 1000)) >= 2013
 """
 
+COORDINATED_REVIEWERS_SQL = """
+WITH visits AS (SELECT DISTINCT user_id, parent_asin, "timestamp" AS t, rating FROM reviews),
+people AS (SELECT user_id, count(DISTINCT parent_asin) AS families FROM visits GROUP BY user_id),
+met AS (
+  SELECT a.user_id AS reviewer_a, b.user_id AS reviewer_b, parent_asin, coalesce(bool_or(a.rating = b.rating), false) AS agree
+  FROM visits a JOIN visits b USING (parent_asin)
+  WHERE a.user_id < b.user_id AND abs(a.t - b.t) <= 7 * 86400000
+  GROUP BY ALL
+)
+SELECT reviewer_a, reviewer_b, count(*) AS common_families, count(*) FILTER (WHERE agree) AS agreeing_families,
+       any_value(a.families) AS families_a, any_value(b.families) AS families_b
+FROM met JOIN people a ON a.user_id = reviewer_a JOIN people b ON b.user_id = reviewer_b
+GROUP BY reviewer_a, reviewer_b HAVING count(*) >= 2
+"""
+
+# Counts reviewers exactly; the query estimates them, so it is compared within a bound.
+AUDIENCE_REACH_EXACT_SQL = """
+WITH launches AS (SELECT parent_asin, year(make_timestamp(min("timestamp") * 1000)) AS launch_year FROM reviews GROUP BY parent_asin),
+page AS (SELECT DISTINCT ON (parent_asin) parent_asin, store, main_category FROM product_meta),
+r AS (SELECT * FROM reviews JOIN launches USING (parent_asin) LEFT JOIN page USING (parent_asin))
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(store) = 0 THEN 'store' END, CASE WHEN grouping(main_category) = 0 THEN 'main_category' END,
+                                 CASE WHEN grouping(launch_year) = 0 THEN 'launch_year' END), ''), 'total') AS grouped_by,
+       store, main_category, launch_year, count(DISTINCT parent_asin) AS families, count(*) AS reviews, count(DISTINCT user_id) AS reviewers
+FROM r GROUP BY CUBE (store, main_category, launch_year)
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -270,4 +296,5 @@ def oracle_queries() -> dict[str, str]:
         "product_health": PRODUCT_HEALTH_SQL,
         "metadata_features": METADATA_FEATURES_SQL,
         "catalogue_features_90d": CATALOGUE_FEATURES_90D_SQL,
+        "coordinated_reviewers": COORDINATED_REVIEWERS_SQL,
     }

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlysignal.operators import audience, health, reviewer_pairs
 from earlysignal.operators import cohorts as CO
-from earlysignal.operators import health
 from earlysignal.operators import profile as PR
 from earlysignal.operators.curation import gated_profile, index_columns
 from earlysignal.operators.launch import dataset_end_seconds, family_profile
 from earlysignal.operators.stats import correlation_matrix, spearman_pearson
-from earlysignal.session import use_utc
+from earlysignal.session import use_utc, work_dir
 from earlysignal.sources.tables import load_meta, load_reviews
 
 
@@ -209,3 +209,15 @@ def review_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int =
 def product_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling four-week volume and rating of every product, compared with the four weeks before."""
     return health.product_health(load_reviews(spark, data_dir))
+
+
+def coordinated_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of reviewers who review the same products within a week of each other, on two products or more."""
+    return reviewer_pairs.coordinated_reviewers(load_reviews(spark, data_dir))
+
+
+def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers by store, category and launch year with all subtotals, from a stored daily summary."""
+    summary_dir = work_dir(spark, "audience")
+    audience.add_delivery(load_reviews(spark, data_dir), summary_dir, "all")
+    return audience.audience_reach(audience.read_summary(spark, summary_dir), load_meta(spark, data_dir))

@@ -5,6 +5,8 @@ The tables are views named after the landed tables. Integer division uses
 each statement next to the Spark query of the same name and compare results.
 """
 
+from earlysignal.plans.report_sql import REPORT_QUERIES
+
 # Per-family launch, window counts and the keep rule of the 28-day curation.
 KEPT_FAMILIES_CTE = """
 WITH r AS (
@@ -278,7 +280,7 @@ FROM r GROUP BY CUBE (store, main_category, launch_year)
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
-    return {
+    return REPORT_QUERIES | {
         "product_index": PRODUCT_INDEX_SQL,
         "early_features": EARLY_FEATURES_SQL,
         "early_rating_trend": EARLY_RATING_TREND_SQL,

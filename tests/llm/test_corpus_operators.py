@@ -269,6 +269,23 @@ def test_quality_network_learns_from_labels(spark):
     assert {r.score for r in text_quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_common_words_have_vectors_of_their_own(spark):
+    texts = ["the nation votes early", "a station opens late", "the nation votes", None, "", "日本語 日本人"] * 20 + ["one vacation"]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    vocabulary = text_quality.common_words(table, 1 / 100)
+    assert len(vocabulary.hashes) == len({w for t in texts[:-1] for w in (t or "").split()})
+    vectors = text_quality.word_vectors(table, vocabulary)
+
+    def vector(word):
+        data = np.frombuffer(word.encode(), np.uint8)
+        return vectors[vocabulary.number(data, np.array([0]), np.array([len(data)]))[0]]
+
+    assert not np.allclose(vector("nation"), vector("station"))
+    # Rare and unseen words have the vector of their ending, which common words shape too.
+    assert np.allclose(vector("vacation"), vector("location")) and np.linalg.norm(vector("vacation")) == pytest.approx(1, abs=1e-5)
+    assert text_quality.common_words(table.limit(0)).size == 1 << text_quality.ENDING_BITS
+
+
 def test_repeated_chunks_go_but_for_the_first(docs, texts, spark):
     rest = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(docs).collect()}
     assert len(rest) == len(texts) and all(rest[k].text == t for k, t in enumerate(texts) if not rest[k].removed_chunks)

@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import math
 import os
 import re
 import zlib
@@ -133,6 +134,20 @@ def test_top_products_equal_full_sort(spark):
     assert not got
 
 
+@pytest.mark.parametrize("size", [1.0, 3e5])
+def test_large_ids_and_products_stay_exact(spark, monkeypatch, size):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(11)
+    rows = [(2**60 + k, [float(x) for x in size * rng.uniform(1, 1.001, 8)]) for k in range(150)] + [(7, [])]
+    found = vector_search.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 25 == 7)
+    got = collections.defaultdict(list)
+    for r in sorted(found.collect()):
+        got[r.query_id].append((r.vec_id, r.score))
+    whole = {k: [math.floor(x * 1024) for x in v] for k, v in rows}
+    products = {q: [(k, sum(a * b for a, b in zip(v, whole[q]))) for k, v in whole.items() if k != q] for q in whole if q % 25 == 7}
+    assert got == {q: sorted(found, key=lambda x: (-x[1], x[0]))[:10] for q, found in products.items()}
+
+
 def test_copies_of_one_vector_are_spread_over_bands(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(10)

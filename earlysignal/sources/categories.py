@@ -1,7 +1,8 @@
 """Loading a folder of per-category review and catalogue files.
 
 A category ``X`` is present when both ``X.jsonl`` and ``meta_X.jsonl`` exist;
-unpaired files are skipped. Rows carry the category taken from their file
+unpaired files are skipped. Either may also be a folder of that name with any number
+of part files, so that no single task has to write or unpack a large category. Rows carry the category taken from their file
 name, so one scan per side loads every category in parallel.
 """
 
@@ -18,12 +19,12 @@ SUFFIXES = (".jsonl", ".jsonl.gz")
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """File names (not contents) directly inside ``folder``, via the Hadoop file system."""
+    """Names of the files and folders directly inside ``folder``, via the Hadoop file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(conf)
-    return [s.getPath().getName() for s in fs.listStatus(path) if s.isFile()]
+    return [s.getPath().getName() for s in fs.listStatus(path)]
 
 
 def _stem(name: str) -> str | None:
@@ -50,8 +51,12 @@ def pair_category_files(names: list[str]) -> dict[str, tuple[str, str]]:
     return pairs
 
 
-def _category_of(prefix: str = "") -> F.Column:
-    name = F.col("_metadata.file_name")
+def _category_of(names: list[str], prefix: str = "") -> F.Column:
+    """The category of a row from the name of its file, or of the folder that is one of ``names``."""
+    # Paths come encoded as in addresses, but with a plain "+".
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    parent, own = (F.element_at(F.split(path, "/"), k) for k in (-2, -1))
+    name = F.when(parent.isin(names), parent).otherwise(own)
     stem = F.regexp_replace(name, r"\.jsonl(\.gz)?$", "")
     return F.regexp_replace(stem, f"^{prefix}", "") if prefix else stem
 
@@ -69,8 +74,8 @@ def read_categories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         raise FileNotFoundError(f"no paired category files in {folder}")
     rev_paths = [f"{base}/{_literal(r)}" for r, _ in pairs.values()]
     meta_paths = [f"{base}/{_literal(m)}" for _, m in pairs.values()]
-    reviews = read_reviews(spark, rev_paths).withColumn("category", _category_of())
-    meta = read_metadata(spark, meta_paths).withColumn("category", _category_of("meta_"))
+    reviews = read_reviews(spark, rev_paths).withColumn("category", _category_of([r for r, _ in pairs.values()]))
+    meta = read_metadata(spark, meta_paths).withColumn("category", _category_of([m for _, m in pairs.values()], "meta_"))
     return reviews, meta
 
 

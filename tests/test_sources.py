@@ -6,6 +6,7 @@ import json
 import pytest
 
 from earlysignal.plans.curation import curate
+from earlysignal.sources.categories import category_counts, read_categories
 from earlysignal.sources.deliveries import Delivery, land_deliveries, landed, quarantined
 from earlysignal.sources.jsonl import ingest_metadata, ingest_reviews, read_reviews
 from earlysignal.sources.parquet import read_merged
@@ -82,3 +83,14 @@ def test_curation_writes_three_tables(spark, tmp_path):
 def test_files_with_either_time_type_merge(spark, tmp_path):
     spark.sql("SELECT timestamp_millis(1500) AS timestamp, 'a' AS asin").write.parquet(f"{tmp_path}/x/part=1")
     assert read_merged(spark, f"{tmp_path}/x/part=1").first().timestamp == 1500
+
+
+def test_a_category_may_be_a_folder_of_part_files(spark, tmp_path):
+    rows = spark.range(6).selectExpr("cast(id AS string) AS parent_asin")
+    rows.repartition(3).write.json(f"{tmp_path}/All Toys.jsonl")
+    (tmp_path / "meta_All Toys.jsonl").write_text('{"parent_asin":"1"}\n')
+    (tmp_path / "Pens.jsonl").write_text('{"parent_asin":"2"}\n')
+    rows.limit(2).write.json(f"{tmp_path}/meta_Pens.jsonl")
+    rows.write.json(f"{tmp_path}/Alone.jsonl")
+    counts = category_counts(*read_categories(spark, str(tmp_path))).collect()
+    assert sorted(map(tuple, counts)) == [("All Toys", 6, 1), ("Pens", 1, 2)]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from earlysignal.functions.sentiment import lexicon_literal
+from earlysignal.functions.sentiment import compound, lexicon_literal, with_sentiment
 from earlysignal.operators import model_table, models
 from earlysignal.operators import review_sentiment as RS
 from earlysignal.operators.models import BOOST_PRESETS, fit_boosted
@@ -40,3 +40,20 @@ def test_all_trees_are_fitted(spark, preset, trees):
     rows = spark.range(120).select(F.concat(F.lit("f"), "id").alias("parent_asin"), (F.crc32(F.col("id").cast("string").cast("binary")) % 2).alias("success_label"), F.rand(1).alias("x"))
     assert BOOST_PRESETS[preset]["maxIter"] == trees
     assert fit_boosted(rows, ["x"], preset, maxIter=12).model.getNumTrees == 12
+
+
+@pytest.mark.parametrize("text, total", [
+    ("good", 1.9), ("never so good", (1.9 + 0.293) * 1.25), ("without a doubt good", 1.9), ("not a GOOD one", (1.9 + 0.733) * -0.74),
+    ("very plain good", 1.9 + 0.293 * 0.95), ("kind of good!!", 1.9 + 2 * 0.292), ("least good", 1.9 * -0.74), ("good but awful", 1.9 * 0.5 - 2.0 * 1.5),
+])
+def test_rules_on_worked_texts(text, total):
+    """Made-up texts whose valence sums follow by hand from the published rules."""
+    assert compound(text, {"good": 1.9, "awful": -2.0}) == pytest.approx(total / (total * total + 15) ** 0.5)
+
+
+def test_lexicon_stays_out_of_the_plan(spark):
+    """A plan that holds thousands of words takes long to compile, and each token then searches it."""
+    lexicon = lexicon_literal(spark.range(2000).select(F.concat(F.lit("word"), "id").alias("token"), F.lit(1.5).alias("valence")))
+    scored = with_sentiment(spark.createDataFrame([("a word7 here",)], "t string"), F.col("t"), lexicon)
+    assert "word1234" not in scored._jdf.queryExecution().toString()
+    assert scored.first().compound == 0.3612

@@ -1,5 +1,6 @@
 """Feature sets of the rankers, and star-against-text reports on hand-worked reviews."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from earlysignal.functions.sentiment import compound, lexicon_literal, with_sent
 from earlysignal.operators import model_table, models
 from earlysignal.operators import review_sentiment as RS
 from earlysignal.operators.models import BOOST_PRESETS, fit_boosted
+from earlysignal.plans import models as plans
 
 
 def test_feature_sets_never_hold_outcomes():
@@ -57,3 +59,23 @@ def test_lexicon_stays_out_of_the_plan(spark):
     scored = with_sentiment(spark.createDataFrame([("a word7 here",)], "t string"), F.col("t"), lexicon)
     assert "word1234" not in scored._jdf.queryExecution().toString()
     assert scored.first().compound == 0.3612
+
+
+def test_truncations_are_ranked_without_repeated_joins(spark):
+    # Made-up reviews; cutting the body changes which of them sounds better.
+    filler = " it came in a box" * 60
+    rows = [("good", "fine" + filler + " bad"), ("bad", filler + " good good"), ("it", "good"), ("good good", None), (None, "bad" + filler)]
+    study = RS.truncation_study(spark.createDataFrame(rows, "title string, text string"), {"good": 1.9, "bad": -2.5, "fine": 0.8})
+    # One join adds a rank to the rows and one adds range offsets to the ranks.
+    assert study._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 2 * len(RS.TRUNCATIONS)
+    found = {(r.variant_a, r.variant_b): r for r in study.collect()}
+    assert len(found) == 49 and {r.reviews for r in found.values()} == {5}
+    assert found["full_text", "full_text"].spearman == pytest.approx(1)
+    titles, whole = ([compound(t, {"good": 1.9, "bad": -2.5, "fine": 0.8}) for t in ts] for ts in ([a or "" for a, _ in rows], [f"{a or ''}. {b or ''}" for a, b in rows]))
+    expected = pd.Series(titles).round(4).rank().corr(pd.Series(whole).round(4).rank())
+    assert found["title_only", "full_text"].spearman == pytest.approx(expected) == found["full_text", "title_only"].spearman
+
+
+def test_truncation_study_without_reviews(spark):
+    empty = RS.truncation_study(spark.createDataFrame([], "title string, text string"), {"good": 1.9}).collect()
+    assert len(empty) == 49 and {(r.spearman, r.reviews) for r in empty} == {(None, 0)}

@@ -61,6 +61,21 @@ def test_lexicon_stays_out_of_the_plan(spark):
     assert scored.first().compound == 0.3612
 
 
+def _scored(spark):
+    """Made-up scores of two families' reviews."""
+    rows = spark.createDataFrame([("f", 0, "good one"), ("f", 1, "good"), ("f", 2, "bad"), ("g", 0, "it")], "parent_asin string, d int, t string")
+    scored = with_sentiment(rows, F.col("t"), {"good": 1.9, "bad": -2.5})
+    return scored.withColumns({"sent_pos": (F.col("compound") > 0).cast("int"), "sent_neg": (F.col("compound") < 0).cast("int"), "sent_neu": (F.col("compound") == 0).cast("int")})
+
+
+def test_sentiment_block_scores_texts_once(spark):
+    block = model_table.sentiment_block(_scored(spark))
+    assert block._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    rows = {r.parent_asin: r for r in block.collect()}
+    assert rows["f"].vader_slope_28d == pytest.approx((-0.5423 - 0.4404) / 2)
+    assert (rows["f"].vader_trend_enough_reviews, rows["g"].vader_trend_enough_reviews) == (1, 0)
+
+
 def test_truncations_are_ranked_without_repeated_joins(spark):
     # Made-up reviews; cutting the body changes which of them sounds better.
     filler = " it came in a box" * 60

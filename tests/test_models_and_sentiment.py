@@ -94,3 +94,18 @@ def test_truncations_are_ranked_without_repeated_joins(spark):
 def test_truncation_study_without_reviews(spark):
     empty = RS.truncation_study(spark.createDataFrame([], "title string, text string"), {"good": 1.9}).collect()
     assert len(empty) == 49 and {(r.spearman, r.reviews) for r in empty} == {(None, 0)}
+
+
+def test_stacking_builds_the_model_table_once(spark, monkeypatch):
+    """Made-up features; the boosted fit itself is left out."""
+    columns = models.feature_sets()["D_multimodal"]
+    built = []
+
+    def matrix(*_):
+        built.append(1)
+        return spark.range(60).select(F.concat(F.lit("f"), "id").alias("parent_asin"), (F.col("id") % 2).cast("int").alias("success_label"), *[F.rand(i).alias(c) for i, c in enumerate(columns)])
+
+    monkeypatch.setattr(plans, "_matrix", matrix)
+    monkeypatch.setattr(models, "fit_boosted", lambda train, *_, **__: train.count())
+    trained, test, _ = plans._stacked(spark, "")
+    assert (trained, test.count(), len(built)) == (48, 12, 1)
